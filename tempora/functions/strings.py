@@ -33,43 +33,46 @@ def split_words(col) -> Column:
 
 
 # The JVM's String.hashCode: h = 31 * h + unit over the UTF-16 code units,
-# wrapped to 32 bits. The text is encoded as UTF-16BE, read as 4-digit hex
-# units, folded in 64-bit arithmetic modulo 2^32 and read back as signed.
+# wrapped to 32 bits. Characters are taken as code points; one outside the
+# Basic Multilingual Plane contributes its two surrogate units (high
+# 0xD800 + (c - 0x10000) >> 10, then low 0xDC00 + (c - 0x10000) & 0x3FF).
+# The fold runs in 64-bit arithmetic modulo 2^32 and is read back as signed.
 _HASH_BODY = """
-CASE WHEN s IS NULL THEN NULL WHEN s = '' THEN 0 ELSE CAST(
-  (aggregate(
-     transform(sequence(0, length(hex(encode(s, 'UTF-16BE'))) DIV 4 - 1),
-               i -> CAST(conv(substring(hex(encode(s, 'UTF-16BE')), i * 4 + 1, 4), 16, 10) AS BIGINT)),
+CASE WHEN s IS NULL THEN NULL ELSE CAST(
+  (aggregate(transform(sequence(1, char_length(s)), i -> ascii(substring(s, i, 1))),
      CAST(0 AS BIGINT),
-     (h, u) -> pmod(h * 31 + u, 4294967296))
+     (h, c) -> CASE WHEN c < 65536 THEN pmod(h * 31 + c, 4294967296)
+                    ELSE pmod(pmod(h * 31 + 55296 + shiftright(c - 65536, 10), 4294967296) * 31
+                              + 56320 + ((c - 65536) & 1023), 4294967296) END)
    + 2147483648) % 4294967296 - 2147483648 AS INT) END
 """
 
 
 def java_string_hash(col) -> Column:
-    """32-bit ``String.hashCode`` of a string column (null stays null)."""
-    return _hash_expr(_c(col))
+    """32-bit ``String.hashCode`` of a string column (null stays null); the
+    Column form of the SQL function registered by :func:`register_string_hash`."""
+    s = _c(col)
+    units = F.transform(F.sequence(F.lit(1), F.char_length(s)),
+                        lambda i: F.ascii(F.substring(s, i, 1)).cast("bigint"))
+    m = F.lit(4294967296)
 
+    def step(h, c):
+        off = c - F.lit(65536)
+        high = F.lit(55296) + F.shiftright(off, 10)
+        low = F.lit(56320) + off.bitwiseAND(F.lit(1023))
+        return (F.when(c < F.lit(65536), F.pmod(h * 31 + c, m))
+                .otherwise(F.pmod(F.pmod(h * 31 + high, m) * 31 + low, m)))
 
-def _hash_expr(s: Column) -> Column:
-    hexed = F.hex(F.encode(s, "UTF-16BE"))
-    n_units = F.floor(F.length(hexed) / 4)
-    units = F.transform(
-        F.sequence(F.lit(0), n_units - 1),
-        lambda i: F.conv(F.substring(hexed, i * 4 + 1, 4), 16, 10).cast("bigint"))
-    folded = F.aggregate(units, F.lit(0).cast("bigint"),
-                         lambda h, u: F.pmod(h * 31 + u, F.lit(4294967296)))
-    signed = F.pmod(folded + F.lit(2147483648), F.lit(4294967296)) - F.lit(2147483648)
-    return F.when(s.isNull(), F.lit(None)) \
-        .when(s == F.lit(""), F.lit(0)) \
-        .otherwise(signed).cast("int")
+    folded = F.aggregate(units, F.lit(0).cast("bigint"), step)
+    signed = F.pmod(folded + F.lit(2147483648), m) - F.lit(2147483648)
+    return F.when(s.isNull(), F.lit(None)).otherwise(signed).cast("int")
 
 
 def register_string_hash(spark: SparkSession, name: str = "user_hash") -> None:
     """Register the hash as a SQL function ``name(s STRING) RETURNS INT``.
 
-    It is a SQL-bodied function, so queries that call it stay in the JVM
-    and in generated code, with no Python worker.
+    It is a SQL-bodied function, so queries that call it stay in the JVM,
+    with no Python worker.
     """
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) "
               f"RETURNS INT RETURN {_HASH_BODY}")

@@ -70,10 +70,20 @@ CLICK_PROJECTION_APPEND_SQL = 'SELECT id, "user" FROM web_events'
 
 def user_hash_function(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every click with the 32-bit hash of its user, via the SQL function
-    ``user_hash``."""
+    ``user_hash``.
+
+    Users repeat across many clicks, so the function runs once per distinct
+    user and the hashes are joined back; adaptive execution broadcasts the
+    hash table when its measured size is small and otherwise sort-merge
+    joins it, splitting a hot user's rows across tasks.
+    """
     register_string_hash(spark, "user_hash")
     read_table(spark, sf_dir, "web_events").createOrReplaceTempView("web_events")
-    return spark.sql("SELECT id, seq, `user`, user_hash(`user`) AS user_hash FROM web_events")
+    return spark.sql("""
+        WITH hashed AS (SELECT `user`, user_hash(`user`) AS user_hash
+                        FROM (SELECT DISTINCT `user` FROM web_events))
+        SELECT w.id, w.seq, w.`user`, h.user_hash
+        FROM web_events w LEFT JOIN hashed h ON w.`user` = h.`user`""")
 
 
 def temporary_view_scan(spark: SparkSession, sf_dir: str, view: str = "clicks") -> DataFrame:
