@@ -24,7 +24,7 @@ from tempora.streaming.topic import TopicIngestJob
 from tempora.streaming.upsert import WeightedAvgUpsertJob
 from tempora.streaming.windows import SlidingCountJob
 
-SLICES = 6
+SLICES = 4
 
 
 def _replay(spark: SparkSession, table: DataFrame, order_col: str, folder: str,

@@ -32,20 +32,23 @@ def build_session(app: str = "tempora", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and intermediate tables: the
+    ``spark.checkpoint.dir`` setting, else the context's checkpoint folder.
 
     Jobs that cut lineage or write intermediate tables put them here, so
     every executor of a cluster can read them back.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        current = sc._jsc.sc().getCheckpointDir()
+        root = current.get() if current.isDefined() else None
     if not root:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
+            "no checkpoint folder: set spark.checkpoint.dir to a folder shared by "
             "all executors before running jobs that write tables")
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc._jsc.sc().getCheckpointDir().isDefined():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

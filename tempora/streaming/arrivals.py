@@ -36,8 +36,9 @@ def stage_arrivals(df: DataFrame, seq: str, folder: str, n_slices: int = 6,
         cond = (F.col(seq) >= lo) & (F.col(seq) < hi)
         if i == 0:
             cond = cond | F.col(seq).isNull()
-        (df.where(cond).repartition(1).sortWithinPartitions(seq)
-         .write.mode("overwrite").parquet(f"{folder}/slice-{i:05d}"))
+        # One file per slice; rows inside a slice need no order, since the
+        # jobs order each micro-batch by seq themselves.
+        df.where(cond).coalesce(1).write.mode("overwrite").parquet(f"{folder}/slice-{i:05d}")
     return max(0, last - first)
 
 
