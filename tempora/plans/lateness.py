@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tempora.functions.time import floor_to
 from tempora.operators.lateness import classify_lateness, max_time_before
 from tempora.operators.prefix import prefix_aggregate
+from tempora.operators.topn import top_n_per_group
+from tempora.operators.windows import assign_windows
 from tempora.sources.tables import read_table
 
 
@@ -166,3 +168,75 @@ SELECT c.url, c.ws, c.ws + 20000, (row_number() OVER (PARTITION BY c.url, c.ws O
        (o.n_on + row_number() OVER (PARTITION BY c.url, c.ws ORDER BY c.seq))::BIGINT
 FROM c JOIN o ON o.url = c.url AND o.ws = c.ws WHERE c.k = 1
 """
+
+
+# --- rankings re-issued for accepted late rows --------------------------------
+
+def ranking_revisions(spark: SparkSession, sf_dir: str, size: int = 10_000,
+                      slide: int = 5_000, delay: int = 10_000, lateness: int = 20_000,
+                      ) -> DataFrame:
+    """Top-2 URLs of every sliding window, re-issued after each accepted
+    late row.
+
+    Revision 0 ranks the on-time rows; every accepted late row of a window
+    (in arrival order) adds one to its URL's count and re-issues the top 2
+    as the next revision. Ties rank the smaller URL first.
+
+    Counts only grow, so with ``x`` the new (count, url) entry of revision
+    ``r`` the leader is a running best of all entries, and the runner-up
+    follows ``second' = second`` if ``x`` is the leader's URL, else
+    ``best(second, worst(leader, x))``: a running best of per-revision
+    contributions. Both are running aggregates per window, so a window with
+    many late rows is spread over tasks like any other.
+    """
+    # Rows without a URL still move the watermark, so it is taken first.
+    marked = max_time_before(_timed_clicks(spark, sf_dir).select("seq", "timestamp", "url"))
+    pairs = (assign_windows(marked.where(F.col("url").isNotNull()), "timestamp", size, slide)
+             .withColumn("__wm", F.col("max_before") - F.lit(delay))
+             .withColumn("__class", classify_lateness("window_end", "__wm", lateness)))
+    on_time = (pairs.where(F.col("__class") == "on_time")
+               .groupBy("window_start", "url").agg(F.count(F.lit(1)).alias("__on")))
+    late = pairs.where(F.col("__class") == "late_accepted").select("window_start", "url", "seq")
+    # Revision of each late row within its window, and its URL's late count so far.
+    late = prefix_aggregate(late, {"revision": ("count", F.lit(1))}, ["seq"],
+                            partition_by=["window_start"])
+    late = prefix_aggregate(late, {"__k": ("count", F.lit(1))}, ["seq"],
+                            partition_by=["window_start", "url"])
+    late = (late.join(on_time, ["window_start", "url"], "left")
+            .select("window_start", "revision",
+                    F.struct((-(F.coalesce(F.col("__on"), F.lit(0)) + F.col("__k"))).alias("neg"),
+                             F.col("url").alias("url")).alias("__x")))
+    # Revision 0 entries: the two best on-time URLs (others can never rise
+    # into the top two, since their counts stay fixed).
+    first = (top_n_per_group(on_time, ["window_start"], [F.col("__on").desc(), F.col("url")], 2)
+             .select("window_start", (F.col("rank") - 3).cast("bigint").alias("revision"),
+                     F.struct((-F.col("__on")).alias("neg"), F.col("url").alias("url"))
+                     .alias("__x")))
+    entries = first.unionByName(late)
+    leader = prefix_aggregate(entries, {"__top_before": ("min", F.col("__x"))}, ["revision"],
+                              partition_by=["window_start"], include_current=False)
+    contrib = F.when(F.col("__top_before").isNotNull()
+                     & (F.col("__top_before.url") != F.col("__x.url")),
+                     F.greatest(F.col("__top_before"), F.col("__x")))
+    states = prefix_aggregate(leader.withColumn("__c", contrib),
+                              {"__second": ("min", F.col("__c"))}, ["revision"],
+                              partition_by=["window_start"])
+    states = states.withColumn("__top", F.least(F.col("__top_before"), F.col("__x")))
+    # One state per revision >= 0: the last entry of revision 0 (the
+    # on-time entries carry revisions -2 and -1) and every late revision.
+    last_initial = states.where(F.col("revision") < 0).groupBy("window_start").agg(
+        F.max("revision").alias("revision"))
+    initial = (states.join(last_initial, ["window_start", "revision"])
+               .withColumn("revision", F.lit(0).cast("bigint")))
+    issued = initial.unionByName(states.where(F.col("revision") > 0))
+    ranked = issued.select("window_start", "revision", F.posexplode(F.array_compact(
+        F.array(F.col("__top"), F.col("__second")))).alias("__r", "__e"))
+    return ranked.select("window_start", (F.col("window_start") + F.lit(size)).alias("window_end"),
+                         F.col("revision").cast("int"), (F.col("__r") + 1).cast("int").alias("rank"),
+                         F.col("__e.url").alias("url"), (-F.col("__e.neg")).alias("count"))
+
+
+def top_urls_with_late_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Top-2 URLs per 10 s window sliding by 5 s (10 s delay, 20 s allowed
+    lateness), re-issued after every accepted late row."""
+    return ranking_revisions(spark, sf_dir)
