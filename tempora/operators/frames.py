@@ -30,15 +30,15 @@ def trailing_time_sum(df: DataFrame, ts: str, value: str, span: int,
     width = max(bucket_ms, span)
     per_ts = (df.where(F.col(ts).isNotNull()).groupBy(ts)
               .agg(F.sum(value).alias("__s")))
-    own = per_ts.select(ts, "__s", F.floor(F.col(ts) / width).alias("__b"),
-                        F.lit(True).alias("__own"))
-    copies = (per_ts.where(F.pmod(F.col(ts), F.lit(width)) >= width - span)
-              .select(ts, "__s", (F.floor(F.col(ts) / width) + 1).alias("__b"),
-                      F.lit(False).alias("__own")))
+    home = F.floor(F.col(ts) / width)
+    in_tail = F.pmod(F.col(ts), F.lit(width)) >= width - span
+    # Each instant goes to its own bucket and, if in the last `span` ms of
+    # it, also to the next one.
+    spread = per_ts.select(ts, "__s", home.alias("__home"), F.explode(
+        F.sequence(home, home + F.when(in_tail, 1).otherwise(0))).alias("__b"))
     w = Window.partitionBy("__b").orderBy(ts).rangeBetween(-span, 0)
-    framed = (own.unionByName(copies)
-              .withColumn(out, F.sum("__s").over(w))
-              .where("__own").select(ts, out))
+    framed = (spread.withColumn(out, F.sum("__s").over(w))
+              .where(F.col("__b") == F.col("__home")).select(ts, out))
     return df.where(F.col(ts).isNotNull()).join(framed, ts)
 
 

@@ -39,6 +39,14 @@ class OrderStatusJob:
                            f"{self.base}/timeout", batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch feeds several actions and writes; read its source once.
+        batch = batch.persist()
+        try:
+            self._process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prior = self.mark.read_before(spark, batch_id).first()
         m0 = prior["max_ts"] if prior else None

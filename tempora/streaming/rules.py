@@ -54,6 +54,14 @@ class RuleMatchJob:
                 .select(*MATCH_COLS[:-1], F.col("__rule.rule_id").alias("rule_id")))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch feeds several actions and writes; read its source once.
+        batch = batch.persist()
+        try:
+            self._process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         named = batch.where(F.col("name").isNotNull()).select("name", "seq", "timestamp",
                                                               "action")
