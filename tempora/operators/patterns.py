@@ -83,7 +83,7 @@ def streak_alarms(df: DataFrame, keys: Sequence[str], seq: str, is_fail: Column,
     fails = prefix_aggregate(flagged, {"__nfail": ("sum", F.when(F.col("__f"), 1).otherwise(0))},
                              [seq], partition_by=keys)
     at_reset = prefix_aggregate(fails, {"__nreset": ("max", F.when(F.col("__r"), F.col("__nfail")))},
-                                [seq], partition_by=keys)
+                                [seq], partition_by=keys, stats_from=flagged)
     return (at_reset.withColumn(out, (F.col("__nfail") - F.coalesce(F.col("__nreset"), F.lit(0)))
                                 .cast("int"))
             .withColumn("__alarm", F.col("__f") & (F.col(out) >= threshold))

@@ -59,6 +59,7 @@ def prefix_aggregate(
     frame: str = "rows",
     include_current: bool = True,
     rows_per_bucket: int | None = None,
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``aggs``: the aggregate over earlier rows.
 
@@ -70,6 +71,11 @@ def prefix_aggregate(
     numeric column and rows with an equal value are all in or all out of
     each other's frame. ``bucket_on`` (default ``order[0]``) must be numeric
     and never fall as the ordering rises.
+
+    Sizing the buckets takes one small action over the keys. When ``df``
+    comes out of an earlier pass over the same rows, ``stats_from`` (those
+    rows, with the same ``partition_by`` and ``bucket_on`` values) lets the
+    action read them instead of re-running the earlier pass.
     """
     if frame not in ("rows", "range"):
         raise ValueError("frame must be 'rows' or 'range'")
@@ -92,8 +98,9 @@ def prefix_aggregate(
     #    small action counts heavy keys and their buckets, so every
     #    broadcast below has a known size.
     n_prior_rows = 0
+    sizing = stats_from if stats_from is not None else d
     if pk:
-        stats = (d.groupBy(*pk)
+        stats = (sizing.groupBy(*pk)
                  .agg(F.count(F.lit(1)).alias("__pa_n"),
                       F.min(b).alias("__pa_lo"), F.max(b).alias("__pa_hi"))
                  .where(F.col("__pa_n") > rpb)
@@ -122,7 +129,7 @@ def prefix_aggregate(
         else:
             d = d.withColumn("__pa_b", F.lit(0).cast("bigint"))
     else:
-        n, lo, hi = d.agg(F.count(F.lit(1)), F.min(b), F.max(b)).first()
+        n, lo, hi = sizing.agg(F.count(F.lit(1)), F.min(b), F.max(b)).first()
         if n and n > rpb and lo is not None:
             width = math.ceil((hi - lo + 1) / math.ceil(n / rpb))
             d = d.withColumn("__pa_b", F.coalesce(

@@ -36,6 +36,6 @@ def expiring_count(df: DataFrame, keys: Sequence[str], seq: str, ts: str,
                            | (F.col(ts) - F.col("__prev.t") >= F.lit(ttl))))
     step2 = prefix_aggregate(
         flagged, {"__last": ("max", F.when(F.col("__reset"), F.col("__pos")))},
-        [seq], partition_by=keys)
+        [seq], partition_by=keys, stats_from=df)
     return (step2.withColumn(out, (F.col("__pos") - F.col("__last") + 1).cast("bigint"))
             .drop("__prev", "__pos0", "__pos", "__reset", "__last"))

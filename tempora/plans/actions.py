@@ -93,7 +93,8 @@ def _segments(actions: DataFrame, a_action: str, b_action: str):
     counted = prefix_aggregate(rows, {"__acount": ("sum", F.when(F.col("__a"), 1).otherwise(0))},
                                ORDER, partition_by=["name"])
     prev_b = prefix_aggregate(counted, {"__prevb": ("max", F.when(F.col("__b"), F.col("__acount")))},
-                              ORDER, partition_by=["name"], include_current=False)
+                              ORDER, partition_by=["name"], include_current=False,
+                              stats_from=rows)
     a_rows = prev_b.where("__a").select("name", F.col("__acount").alias("a_idx"),
                                         F.col("seq").alias("a_seq"),
                                         F.col("timestamp").alias("a_ts"))

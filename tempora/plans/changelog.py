@@ -28,7 +28,7 @@ def running_top2(rows: DataFrame, key: Column, order: list[str]) -> DataFrame:
     q = first.withColumn("__q", F.when(F.col("b1").isNotNull(),
                                        F.greatest(F.col("b1"), F.col("__k"))))
     second = prefix_aggregate(q, {"b2": ("min", F.col("__q"))}, order,
-                              include_current=False)
+                              include_current=False, stats_from=rows)
     return (second.withColumn("a1", F.least(F.col("b1"), F.col("__k")))
             .withColumn("a2", F.least(F.col("b2"), F.col("__q")))
             .drop("__k", "__q"))

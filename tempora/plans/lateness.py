@@ -198,10 +198,10 @@ def ranking_revisions(spark: SparkSession, sf_dir: str, size: int = 10_000,
                .groupBy("window_start", "url").agg(F.count(F.lit(1)).alias("__on")))
     late = pairs.where(F.col("__class") == "late_accepted").select("window_start", "url", "seq")
     # Revision of each late row within its window, and its URL's late count so far.
-    late = prefix_aggregate(late, {"revision": ("count", F.lit(1))}, ["seq"],
-                            partition_by=["window_start"])
-    late = prefix_aggregate(late, {"__k": ("count", F.lit(1))}, ["seq"],
-                            partition_by=["window_start", "url"])
+    counted = prefix_aggregate(late, {"revision": ("count", F.lit(1))}, ["seq"],
+                               partition_by=["window_start"])
+    late = prefix_aggregate(counted, {"__k": ("count", F.lit(1))}, ["seq"],
+                            partition_by=["window_start", "url"], stats_from=late)
     late = (late.join(on_time, ["window_start", "url"], "left")
             .select("window_start", "revision",
                     F.struct((-(F.coalesce(F.col("__on"), F.lit(0)) + F.col("__k"))).alias("neg"),
@@ -220,7 +220,7 @@ def ranking_revisions(spark: SparkSession, sf_dir: str, size: int = 10_000,
                      F.greatest(F.col("__top_before"), F.col("__x")))
     states = prefix_aggregate(leader.withColumn("__c", contrib),
                               {"__second": ("min", F.col("__c"))}, ["revision"],
-                              partition_by=["window_start"])
+                              partition_by=["window_start"], stats_from=entries)
     states = states.withColumn("__top", F.least(F.col("__top_before"), F.col("__x")))
     # One state per revision >= 0: the last entry of revision 0 (the
     # on-time entries carry revisions -2 and -1) and every late revision.
