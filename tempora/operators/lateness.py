@@ -29,7 +29,8 @@ def max_time_before(df: DataFrame, ts: str = "timestamp", seq: str = "seq",
     """
     per_seq = df.groupBy(seq).agg(F.max(ts).alias("__t"))
     marks = prefix_aggregate(per_seq, {out: ("max", F.col("__t"))}, [seq],
-                             frame="range", include_current=False).drop("__t")
+                             frame="range", include_current=False,
+                             stats_from=df.select(seq)).drop("__t")
     return df.join(marks, seq)
 
 

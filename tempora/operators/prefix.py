@@ -72,10 +72,11 @@ def prefix_aggregate(
     each other's frame. ``bucket_on`` (default ``order[0]``) must be numeric
     and never fall as the ordering rises.
 
-    Sizing the buckets takes one small action over the keys. When ``df``
-    comes out of an earlier pass over the same rows, ``stats_from`` (those
-    rows, with the same ``partition_by`` and ``bucket_on`` values) lets the
-    action read them instead of re-running the earlier pass.
+    Sizing the buckets takes one small action over the keys. Any bucketing
+    that rises with the ordering gives the same answer, so the sizing may
+    come from ``stats_from``: cheaper rows with the same ``partition_by`` and
+    ``bucket_on`` columns covering ``df``'s rows (the same rows before an
+    earlier pass, or a superset read straight from the scan).
     """
     if frame not in ("rows", "range"):
         raise ValueError("frame must be 'rows' or 'range'")

@@ -132,8 +132,10 @@ def window_revisions(spark: SparkSession, sf_dir: str, size: int = 20_000,
                .agg(F.count(F.lit(1)).alias("__on")))
     late = keyed.where(F.col("__class") == "late_accepted") \
         .select("url", "window_start", "window_end", "seq")
+    # Bucket sizing may come from all rows of the keys (a superset).
+    sizing = rows.select("url", floor_to("timestamp", size).alias("window_start"), "seq")
     late = prefix_aggregate(late, {"revision": ("count", F.lit(1))}, ["seq"],
-                            partition_by=["url", "window_start"])
+                            partition_by=["url", "window_start"], stats_from=sizing)
     late_rev = (late.join(on_time.select("url", "window_start", "__on"),
                           ["url", "window_start"], "left")
                 .select("url", "window_start", "window_end",
