@@ -199,11 +199,14 @@ def ranking_revisions(spark: SparkSession, sf_dir: str, size: int = 10_000,
     on_time = (pairs.where(F.col("__class") == "on_time")
                .groupBy("window_start", "url").agg(F.count(F.lit(1)).alias("__on")))
     late = pairs.where(F.col("__class") == "late_accepted").select("window_start", "url", "seq")
-    # Revision of each late row within its window, and its URL's late count so far.
+    # Revision of each late row within its window, and its URL's late count
+    # so far; bucket sizing reads every (window, url, seq) of the scan.
+    sizing = assign_windows(_timed_clicks(spark, sf_dir).where(F.col("url").isNotNull()),
+                            "timestamp", size, slide).select("window_start", "url", "seq")
     counted = prefix_aggregate(late, {"revision": ("count", F.lit(1))}, ["seq"],
-                               partition_by=["window_start"])
+                               partition_by=["window_start"], stats_from=sizing)
     late = prefix_aggregate(counted, {"__k": ("count", F.lit(1))}, ["seq"],
-                            partition_by=["window_start", "url"], stats_from=late)
+                            partition_by=["window_start", "url"], stats_from=sizing)
     late = (late.join(on_time, ["window_start", "url"], "left")
             .select("window_start", "revision",
                     F.struct((-(F.coalesce(F.col("__on"), F.lit(0)) + F.col("__k"))).alias("neg"),
