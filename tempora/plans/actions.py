@@ -185,22 +185,27 @@ def views_then_buy(actions: DataFrame, policy: str = "all", a_action: str = "vie
 
 
 def views_then_buy_all_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every match of one or more views, then a buy, within 10 s."""
     return views_then_buy(read_table(spark, sf_dir, "user_actions"), "all")
 
 
 def views_then_buy_skip_to_next(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """At most one match per starting view (the longest with the first buy)."""
     return views_then_buy(read_table(spark, sf_dir, "user_actions"), "skip_to_next")
 
 
 def views_then_buy_skip_past_last(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Matches that never share or cross rows."""
     return views_then_buy(read_table(spark, sf_dir, "user_actions"), "skip_past_last")
 
 
 def views_then_buy_skip_to_first(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Matches resuming at each match's first view (all matches)."""
     return views_then_buy(read_table(spark, sf_dir, "user_actions"), "skip_to_first")
 
 
 def views_then_buy_skip_to_last(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Matches resuming after each match at its last view."""
     return views_then_buy(read_table(spark, sf_dir, "user_actions"), "skip_to_last")
 
 

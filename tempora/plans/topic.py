@@ -36,6 +36,8 @@ def user_filter_query(spark: SparkSession, sf_dir: str, user: str = "qorvex-prob
 
 def user_filter_expressions(spark: SparkSession, sf_dir: str,
                             user: str = "qorvex-probe") -> DataFrame:
+    """The same selection as :func:`user_filter_query`, written with column
+    expressions."""
     rows = topic_click_scan(spark, sf_dir)
     return rows.where(F.col("user") == F.lit(user)).select(*_OUT)
 
