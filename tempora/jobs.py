@@ -34,8 +34,13 @@ def catalogue() -> dict[str, Callable[..., DataFrame]]:
 
 
 def run(spark: SparkSession, job: str, data_dir: str, out: str, fmt: str = "parquet") -> None:
-    """Run ``job`` over the tables in ``data_dir`` and replace ``out``."""
-    result = catalogue()[job](spark, data_dir)
+    """Run ``job`` over the tables in ``data_dir`` and replace ``out`` (jobs
+    with several output tables write them under ``out`` themselves)."""
+    fn = catalogue()[job]
+    if "target" in inspect.signature(fn).parameters:
+        fn(spark, data_dir, target=out)
+        return
+    result = fn(spark, data_dir)
     if not isinstance(result, DataFrame):
         raise TypeError(f"{job} does not return a single table")
     result.write.mode("overwrite").format(fmt).save(out)

@@ -18,6 +18,7 @@ from tempora.operators.frames import trailing_time_sum, with_previous_row
 from tempora.operators.topn import top_n, top_n_per_group
 from tempora.operators.windows import (cumulate_aggregate, cumulate_distinct,
                                        early_firing_counts, window_aggregate)
+from tempora.sources.sinks import replace_table
 from tempora.sources.tables import read_table
 
 
@@ -405,3 +406,10 @@ SELECT id, seq, timestamp, sum(id) OVER w::BIGINT AS sum_id,
 FROM web_events WHERE timestamp IS NOT NULL
 WINDOW w AS (ORDER BY timestamp, id, seq ROWS BETWEEN 1 PRECEDING AND CURRENT ROW)
 """
+
+
+def write_url_view_counts(spark: SparkSession, sf_dir: str, target: str) -> None:
+    """Write the sliding and tumbling per-URL counts to ``target/sliding``
+    and ``target/tumbling``."""
+    replace_table(url_view_count_sliding(spark, sf_dir), f"{target}/sliding")
+    replace_table(url_view_count_tumbling(spark, sf_dir), f"{target}/tumbling")

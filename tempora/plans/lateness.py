@@ -13,6 +13,7 @@ from tempora.operators.lateness import classify_lateness, max_time_before
 from tempora.operators.prefix import prefix_aggregate
 from tempora.operators.topn import top_n_per_group
 from tempora.operators.windows import assign_windows
+from tempora.sources.sinks import replace_table
 from tempora.sources.tables import read_table
 
 
@@ -245,3 +246,26 @@ def top_urls_with_late_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Top-2 URLs per 10 s window sliding by 5 s (10 s delay, 20 s allowed
     lateness), re-issued after every accepted late row."""
     return ranking_revisions(spark, sf_dir)
+
+
+# --- jobs writing every output table -------------------------------------------
+
+def write_late_rows_side_output(spark: SparkSession, sf_dir: str, target: str) -> None:
+    """Write the per-user counts to ``target/counts`` and every too-late row,
+    unchanged, to ``target/late_rows``."""
+    split = split_late_clicks(spark, sf_dir)
+    replace_table(split.counts, f"{target}/counts")
+    replace_table(split.late_rows, f"{target}/late_rows")
+
+
+def write_late_data_revisions(spark: SparkSession, sf_dir: str, target: str) -> None:
+    """Write the window revisions to ``target/revisions`` and the rows past
+    the allowed lateness, unchanged, to ``target/too_late``."""
+    result = window_revisions(spark, sf_dir)
+    replace_table(result.revisions, f"{target}/revisions")
+    replace_table(result.too_late, f"{target}/too_late")
+
+
+def write_watermark_audit(spark: SparkSession, sf_dir: str, target: str) -> None:
+    """Write the watermark audit table to ``target``."""
+    replace_table(watermark_audit(spark, sf_dir), target)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tempora.operators.changelog import value_changelog
 from tempora.operators.prefix import prefix_aggregate
 from tempora.operators.running import expiring_count, weighted_quotient
+from tempora.sources.sinks import write_complete_batches
 from tempora.sources.tables import read_table
 
 
@@ -185,3 +186,10 @@ SELECT (p - 1) // 6 AS batch_no, ((p - 1) % 6 + 1)::INTEGER AS pos, seq, name, s
        count(*) OVER (PARTITION BY (p - 1) // 6) = 6 AS complete
 FROM (SELECT *, row_number() OVER (ORDER BY seq) AS p FROM user_scores)
 """
+
+
+def write_count_batched_sink(spark: SparkSession, sf_dir: str, target: str) -> None:
+    """Write complete batches of six to ``target/batches`` (one folder per
+    batch, each written whole) and hold the unfinished batch in
+    ``target/pending``; a rerun rewrites the same batches."""
+    write_complete_batches(count_batched_sink(spark, sf_dir), target)

@@ -15,3 +15,15 @@ def test_run_writes_the_result(spark, tmp_path):
     out = spark.read.parquet(str(tmp_path / "out"))
     assert out.columns == ["hour_start", "creates", "paid", "timed_out", "paid_share"]
     assert out.count() > 0
+
+
+def test_writers_produce_side_tables(spark, tmp_path):
+    d = f"{data_root()}/odd"
+    run(spark, "write_late_rows_side_output", d, str(tmp_path / "late"))
+    assert spark.read.parquet(str(tmp_path / "late/late_rows")).where("timestamp IS NULL").count() == 0
+    assert spark.read.parquet(str(tmp_path / "late/counts")).count() > 0
+    run(spark, "write_count_batched_sink", d, str(tmp_path / "batches"))
+    run(spark, "write_count_batched_sink", d, str(tmp_path / "batches"))
+    written = spark.read.parquet(str(tmp_path / "batches/batches"))
+    assert written.count() % 6 == 0
+    assert written.count() == written.select("seq").distinct().count()
