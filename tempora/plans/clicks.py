@@ -2,7 +2,7 @@
 frames, routing and projections.
 
 Every job reads the table with its declared schema and returns a DataFrame;
-``tempora.sinks`` writes any of them to a table. The ``*_SQL`` constants
+``tempora.sources.sinks`` and ``tempora.jobs`` write any of them to a table. The ``*_SQL`` constants
 state the same result in plain SQL over views named like the tables; the
 test suite checks the jobs against them.
 """
