@@ -48,11 +48,11 @@ def with_previous_row(df: DataFrame, order: Sequence[str],
     just before each row in the total order ``order`` (null for the first).
 
     The previous row is the greatest ordering key below the row's own, a
-    running maximum, so it is computed with :func:`prefix_aggregate` and
-    needs no single-task frame. Exact copies of a row are adjacent, each
-    seeing the one before it.
+    running maximum, so it is computed with :func:`prefix_aggregate` over
+    range partitions of the ordering and needs no single-task frame. Exact
+    copies of a row are adjacent, each seeing the one before it.
     """
     key = F.struct(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(order)],
                    *[c.alias(name) for name, c in carry.items()])
     return prefix_aggregate(df, {out: ("max", key)}, order,
-                            include_current=False)
+                            include_current=False, split="range")

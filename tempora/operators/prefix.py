@@ -25,7 +25,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tempora.session import conf_int
+from tempora.session import checkpoint_root, conf_int
 
 ROWS_PER_BUCKET_CONF = "tempora.prefix.rowsPerBucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
@@ -60,6 +60,7 @@ def prefix_aggregate(
     include_current: bool = True,
     rows_per_bucket: int | None = None,
     stats_from: DataFrame | None = None,
+    split: str = "width",
 ) -> DataFrame:
     """Add one column per entry of ``aggs``: the aggregate over earlier rows.
 
@@ -77,6 +78,14 @@ def prefix_aggregate(
     come from ``stats_from``: cheaper rows with the same ``partition_by`` and
     ``bucket_on`` columns covering ``df``'s rows (the same rows before an
     earlier pass, or a superset read straight from the scan).
+
+    With no ``partition_by``, ``split="range"`` cuts the rows by Spark's
+    range partitioning on the whole ordering instead of equal-width ranges
+    of ``bucket_on``: the boundaries come from a sample, so a burst in the
+    ordering is split as evenly as the rest (only exact ties stay together).
+    The bucketed rows are checkpointed once so every use sees the same
+    buckets; this costs a write and suits orderings that are not spread
+    evenly, such as event time.
     """
     if frame not in ("rows", "range"):
         raise ValueError("frame must be 'rows' or 'range'")
@@ -129,6 +138,17 @@ def prefix_aggregate(
             n_prior_rows = int(total_buckets)
         else:
             d = d.withColumn("__pa_b", F.lit(0).cast("bigint"))
+    elif split == "range":
+        # The partition a row lands in becomes its bucket. Both the bucket
+        # totals and the frames must see the same assignment, so the rows
+        # are written once to the shared checkpoint folder (which also cuts
+        # the lineage) rather than range-partitioned twice.
+        checkpoint_root(spark)
+        n_parts = conf_int(spark, "spark.sql.shuffle.partitions", 200)
+        d = (d.repartitionByRange(n_parts, *order)
+             .withColumn("__pa_b", F.spark_partition_id().cast("bigint"))
+             .checkpoint(eager=True))
+        n_prior_rows = n_parts
     else:
         n, lo, hi = sizing.agg(F.count(F.lit(1)), F.min(b), F.max(b)).first()
         if n and n > rpb and lo is not None:

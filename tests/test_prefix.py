@@ -21,16 +21,16 @@ def naive(df, pk, order, frame, include):
                      F.min(F.struct("v", "seq")).over(w).alias("mn"), F.max("v").over(w).alias("mx"))
 
 
-@settings(max_examples=6, deadline=None)
+@settings(max_examples=8, deadline=None)
 @given(rows=ROWS, keyed=st.booleans(), frame=st.sampled_from(["rows", "range"]),
-       include=st.booleans())
-def test_prefix_equals_window(spark, rows, keyed, frame, include):
+       include=st.booleans(), split=st.sampled_from(["width", "range"]))
+def test_prefix_equals_window(spark, rows, keyed, frame, include, split):
     df = spark.createDataFrame(rows, "k string, seq long, v long, x long")
     pk = ["k"] if keyed else []
     order = ["seq"] if frame == "range" else ["seq", "v", "x"]
     aggs = {"s": ("sum", F.col("x")), "c": ("count", F.col("x")),
             "mn": ("min", F.struct("v", "seq")), "mx": ("max", F.col("v"))}
     got = prefix_aggregate(df, aggs, order, partition_by=pk, frame=frame,
-                           include_current=include, rows_per_bucket=4)
+                           include_current=include, rows_per_bucket=4, split=split)
     exp = naive(df, pk, order, frame, include).select(*got.columns)
     assert sorted(map(str, got.collect())) == sorted(map(str, exp.collect()))
