@@ -56,3 +56,37 @@ def with_previous_row(df: DataFrame, order: Sequence[str],
                    *[c.alias(name) for name, c in carry.items()])
     return prefix_aggregate(df, {out: ("max", key)}, order,
                             include_current=False, split="range")
+
+
+def with_previous_distinct(df: DataFrame, order: Sequence[str], carry: Mapping[str, Column],
+                           out: str = "prev", chunk: int = 1_000_000) -> DataFrame:
+    """:func:`with_previous_row` for rows that are equal whenever their
+    ``order`` values are (copies): copies collapse to one row with a count,
+    previous rows are found among distinct rows, and the copies come back:
+    the first sees the previous distinct row, every later one its twin.
+
+    Only ``order`` columns and the ``carry`` fields survive. Copies are
+    regenerated in chunks of ``chunk`` spread over tasks, so a group of
+    copies holding a large share of the table is not rebuilt by one task.
+    """
+    fields = {name: c for name, c in carry.items()}
+    distinct = (df.groupBy(*order)
+                .agg(*[F.first(c).alias(f"__c_{n}") for n, c in fields.items()],
+                     F.count(F.lit(1)).alias("__copies")))
+    renamed = {n: F.col(f"__c_{n}") for n in fields}
+    prev = with_previous_row(distinct, order, renamed, out="__prev")
+    self_struct = F.struct(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(order)],
+                           *[F.col(f"__c_{n}").alias(n) for n in fields])
+    # Rows with up to `chunk` copies expand where they are; larger groups
+    # are cut into chunks that a shuffle spreads over tasks first.
+    small = prev.where(F.col("__copies") <= chunk).withColumn("__chunk", F.lit(0).cast("bigint"))
+    n_chunks = F.floor((F.col("__copies") - 1) / F.lit(chunk))
+    big = (prev.where(F.col("__copies") > chunk)
+           .withColumn("__chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks)))
+           .repartition(*order, "__chunk"))
+    first = F.col("__chunk") * F.lit(chunk) + 1
+    last = F.least(F.col("__copies"), (F.col("__chunk") + 1) * F.lit(chunk))
+    copies = small.unionByName(big).withColumn("__k", F.explode(F.sequence(first, last)))
+    return copies.select(*order, *[F.col(f"__c_{n}").alias(n) for n in fields],
+                         F.when(F.col("__k") == 1, F.col("__prev"))
+                         .otherwise(self_struct).alias(out))

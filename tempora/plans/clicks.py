@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tempora.functions.strings import code_points
 from tempora.functions.time import floor_to
-from tempora.operators.frames import trailing_time_sum, with_previous_row
+from tempora.operators.frames import trailing_time_sum, with_previous_distinct
 from tempora.operators.topn import top_n, top_n_per_group
 from tempora.operators.windows import (cumulate_aggregate, cumulate_distinct,
                                        early_firing_counts, window_aggregate)
@@ -369,10 +369,13 @@ FROM web_events WHERE timestamp IS NOT NULL
 
 
 def _with_previous_click(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Clicks in (timestamp, id, seq) order with the previous click. Rows
+    equal in seq are copies, so copies collapse before the running maximum
+    and come back afterwards."""
     rows = (_clicks(spark, sf_dir).where(F.col("timestamp").isNotNull())
             .select("id", "seq", "timestamp", code_points("url").alias("__len")))
-    return with_previous_row(rows, ["timestamp", "id", "seq"],
-                             {"id": F.col("id"), "len": F.col("__len")})
+    return with_previous_distinct(rows, ["timestamp", "id", "seq"],
+                                  {"id": F.col("id"), "__len": F.col("__len")})
 
 
 def over_row_frame_sum(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -396,7 +399,7 @@ def over_named_frame(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows.select("id", "seq", "timestamp",
                        (F.col("id") + F.coalesce(F.col("prev.id"), F.lit(0)))
                        .alias("sum_id"),
-                       F.greatest(F.col("__len"), F.col("prev.len"))
+                       F.greatest(F.col("__len"), F.col("prev.__len"))
                        .cast("int").alias("max_url_length"))
 
 
