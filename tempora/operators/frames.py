@@ -87,6 +87,7 @@ def with_previous_distinct(df: DataFrame, order: Sequence[str], carry: Mapping[s
     first = F.col("__chunk") * F.lit(chunk) + 1
     last = F.least(F.col("__copies"), (F.col("__chunk") + 1) * F.lit(chunk))
     copies = small.unionByName(big).withColumn("__k", F.explode(F.sequence(first, last)))
-    return copies.select(*order, *[F.col(f"__c_{n}").alias(n) for n in fields],
+    extra = [F.col(f"__c_{n}").alias(n) for n in fields if n not in order]
+    return copies.select(*order, *extra,
                          F.when(F.col("__k") == 1, F.col("__prev"))
                          .otherwise(self_struct).alias(out))
