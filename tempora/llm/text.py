@@ -49,7 +49,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all rows, and where each row starts (n + 1 offsets).
     Null rows are empty."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1] \
         if len(column) else np.zeros(1, np.int64)
     data = column.buffers()[2]
