@@ -119,7 +119,8 @@ def repeated_starts(text: np.ndarray) -> np.ndarray:
     """For every position whether the SPAN bytes from it start elsewhere too."""
     n = len(text)
     suffixes = suffix_order(text)
-    before = text[suffixes - 1]
+    before = text[suffixes - 1].astype(np.int16)
+    before[suffixes == 0] = -1  # the first position has no byte before it, so it always ends a run
     ends = np.flatnonzero(before[1:] != before[:-1]) + 1
     p, q = suffixes[ends], suffixes[ends - 1]
     padded = np.concatenate([text, np.arange(16, dtype=np.uint8)])
@@ -152,6 +153,7 @@ def _index(rows: pa.Table) -> pa.RecordBatch:
     inside = flat_ranges(begin, size - SPAN + 1)
     starts = np.zeros(len(text) + 1, bool)
     starts[inside] = repeated_starts(text)[inside]
+    # Equal texts are indexed once; all of such a text is a repeat.
     copied = rows.column("copies").to_numpy() > 1
     starts[flat_ranges(begin[copied], size[copied] - SPAN + 1)] = True
     edge = np.flatnonzero(np.diff(np.concatenate([[False], starts]).astype(np.int8)))
@@ -199,7 +201,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """`docs` with columns row_key and text: row_key and `spans`, the ranges of
     start positions whose SPAN bytes occur elsewhere. Rows without are left out."""
     filed = docs.select("row_key", "text").mapInArrow(_file_contexts, CONTEXTS)
-    twice = filed.groupBy("gram").count().where("count > 1").select("gram")
+    # Written, so that the join meets two plain exchanges and can split a common gram.
+    twice = written(filed.groupBy("gram").count().where("count > 1").select("gram"), "repeated-grams")
     shared = written(filed.join(twice, "gram", "left_semi"), "shared-contexts")
     distinct = shared.groupBy("gram", "context").agg(
         F.count("*").alias("copies"), F.min(F.struct("row_key", "start", "length")).alias("at"))

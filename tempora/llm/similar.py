@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tempora.llm.components import components
 from tempora.llm.tables import documents, written
-from tempora.llm.text import mix, slices, text_bytes, words
+from tempora.llm.text import distinct, mix, slices, text_bytes, words
 
 SHINGLE = 5
 PERCENT = 75
@@ -37,20 +37,23 @@ def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     n, rows = len(found.hash), len(offsets) - 1
     count = np.bincount(found.row, minlength=rows)
     first = np.cumsum(count) - count
-    hashes = np.zeros(n, np.uint64)
-    left = count[found.row] - (np.arange(n) - first[found.row])
-    for i in range(SHINGLE):
-        has = np.flatnonzero(left > i)
-        hashes[has] = mix(hashes[has] * np.uint64(31) + found.hash[has + i])
-    use = (left >= SHINGLE) | (np.arange(n) == first[found.row])
-    keys = np.unique((found.row[use].astype(np.uint64) << np.uint64(_HASH_BITS)) | (hashes[use] & _HASH))
+    padded = np.concatenate([found.hash, np.zeros(SHINGLE, np.uint64)])
+    hashes = mix(sum(padded[i:i + n] * np.uint64(31 ** (2 * i + 1)) for i in range(SHINGLE)))
+    use = np.ones(n, bool)
+    for i in range(1, SHINGLE):  # no shingle starts among the last words of a text
+        use[(first + count - i)[count >= i]] = False
+    for row in np.flatnonzero((count > 0) & (count < SHINGLE)):
+        a, k = first[row], count[row]
+        use[a] = True
+        hashes[a] = mix(found.hash[a:a + k] * np.uint64(31) ** np.arange(k, dtype=np.uint64)).sum() + np.uint64(k)
+    keys = distinct((found.row[use].astype(np.uint64) << np.uint64(_HASH_BITS)) | (hashes[use] & _HASH))
     starts = np.searchsorted(keys, np.arange(rows, dtype=np.uint64) << np.uint64(_HASH_BITS))
     return keys & _HASH, np.append(starts, len(keys))
 
 
 def shingle_heat(docs: DataFrame) -> np.ndarray:
-    """How often the shingles of each hash slot occur, for the slots that are
-    busy in any part of the corpus, else 0. It only sets the shingle order: the
+    """For the hash slots that are busy in any part of the corpus, the binary
+    order of magnitude of how often their shingles occur; else 0. It only sets the shingle order: the
     result is the same for any order, but rare shingles make few candidates."""
 
     def busy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,24 +65,22 @@ def shingle_heat(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total[slot])], ["slot", "n"])
 
     rows = docs.select("text").mapInArrow(busy, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    heat = np.zeros(_HEAT_SLOTS, np.int64)
-    heat[rows.column("slot").to_numpy()] = rows.column("n").to_numpy()
+    heat = np.zeros(_HEAT_SLOTS, np.uint64)
+    heat[rows.column("slot").to_numpy()] = np.log2(rows.column("n").to_numpy()).astype(np.uint64) + np.uint64(1)
     return heat
 
 
-def _ordered(hashes: np.ndarray, starts: np.ndarray, heat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The prefix of every set, and where each starts."""
+def _prefixes(hashes: np.ndarray, starts: np.ndarray, heat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first shingles of every set in corpus order, and where each set's
+    start. A shingle is named by its place in the order: heat, then hash."""
     size = np.diff(starts)
-    row = np.repeat(np.arange(len(size)), size)
-    level = np.minimum(heat[(hashes % np.uint64(_HEAT_SLOTS)).astype(np.int64)], (1 << 31) - 1)
-    hot = np.flatnonzero(level)
-    order = np.arange(len(hashes))
-    if len(hot):  # each row's cold shingles stay in hash order, hot ones follow by heat
-        order = np.lexsort((level, row))
+    row = np.repeat(np.arange(len(size), dtype=np.uint64), size)
+    level = heat[(hashes % np.uint64(_HEAT_SLOTS)).astype(np.int64)]
+    place = np.sort((row << np.uint64(_HASH_BITS)) | (level << np.uint64(_HASH_BITS - 6)) | (hashes >> np.uint64(6)))
     prefix = np.where(size > 0, size - -(-PERCENT * size // 100) + 1, 0)
     ends = np.concatenate([[0], np.cumsum(prefix)])
     at = np.arange(ends[-1]) + np.repeat(starts[:-1] - ends[:-1], prefix)
-    return hashes[order[at]], ends
+    return place[at] & _HASH, ends
 
 
 def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -89,12 +90,13 @@ def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def _describe(docs: DataFrame, heat) -> DataFrame:
     """Per row: size, and hashes that name its set and its group; `bits` holds
-    the parity of the set's shingles in each of _BITMAP slots."""
+    the parity of the set's shingles in each of _BITMAP slots, `prefix` the
+    shingles that candidates must share."""
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", rows=1 << 12):
             hashes, starts = shingles(part.column("text"))
-            prefix, ends = _ordered(hashes, starts, heat.value)
+            prefix, ends = _prefixes(hashes, starts, heat.value)
             size = np.diff(starts)
             row = np.repeat(np.arange(len(part)), size)
             odd = np.bincount(row * _BITMAP + (mix(hashes) % np.uint64(_BITMAP)).astype(np.int64),
@@ -104,23 +106,12 @@ def _describe(docs: DataFrame, heat) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [part.column("row_key"), part.column("doc_id"), pa.array(size), pa.array(_sums(hashes, starts)),
                  pa.array(group), pa.ListArray.from_arrays(
-                     pa.array(np.arange(len(part) + 1, dtype=np.int32) * (_BITMAP // 64)), pa.array(bits))],
-                ["row_key", "doc_id", "n", "set", "grp", "bits"])
+                     pa.array(np.arange(len(part) + 1, dtype=np.int32) * (_BITMAP // 64)), pa.array(bits)),
+                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(prefix.view(np.int64)))],
+                ["row_key", "doc_id", "n", "set", "grp", "bits", "prefix"])
 
     return docs.select("row_key", "doc_id", "text").mapInArrow(
-        described, "row_key long, doc_id long, n long, set long, grp long, bits array<long>")
-
-
-def _prefix_rows(docs: DataFrame, heat) -> DataFrame:
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", rows=1 << 15):
-            hashes, starts = shingles(part.column("text"))
-            prefix, ends = _ordered(hashes, starts, heat.value)
-            group = _sums(prefix, ends) ^ (np.diff(starts) << 40)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(prefix.view(np.int64)), pa.array(np.repeat(group, np.diff(ends)))], ["shingle", "grp"])
-
-    return docs.select("text").mapInArrow(listed, "shingle long, grp long")
+        described, "row_key long, doc_id long, n long, set long, grp long, bits array<long>, prefix array<long>")
 
 
 def _set_rows(docs: DataFrame) -> DataFrame:
@@ -145,7 +136,7 @@ def _may_match(a: str, b: str) -> Column:
     return (100 * least >= PERCENT * most) & (apart * (100 + PERCENT) <= (100 - PERCENT) * both)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, contents: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Expand pairs of groups (x, y) to pairs of sets and keep true matches (a, b)."""
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,9 +155,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, contents: DataFrame) -> DataFra
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
     p, q = sets.alias("p"), sets.alias("q")
-    expanded = (pairs.join(p, F.col("x") == F.col("p.grp")).join(q, F.col("y") == F.col("q.grp"))
-                .where((F.col("p.set") != F.col("q.set")) & _may_match("p", "q"))
-                .select(F.least("p.set", "q.set").alias("a"), F.greatest("p.set", "q.set").alias("b")).distinct())
+    expanded = written(
+        pairs.join(p, F.col("x") == F.col("p.grp")).join(q, F.col("y") == F.col("q.grp"))
+        .where((F.col("p.set") != F.col("q.set")) & _may_match("p", "q"))
+        .select(F.least("p.set", "q.set").alias("a"), F.greatest("p.set", "q.set").alias("b")).distinct(),
+        "candidate-pairs")
+    needed = expanded.select("a").union(expanded.select("b")).distinct().join(sets, F.col("a") == F.col("set"))
+    contents = written(_set_rows(docs.join(needed.select("row_key", "set"), "row_key")), "set-contents")
     one, two = (contents.select(F.col("set").alias(k), F.col("shingles").alias(v)) for k, v in (("a", "x"), ("b", "y")))
     return expanded.join(one, "a").join(two, "b").select("a", "b", "x", "y").mapInArrow(compared, "a long, b long")
 
@@ -181,20 +176,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                        F.col("text").cast("string").alias("text"))
     heat = docs.sparkSession.sparkContext.broadcast(shingle_heat(docs))
     rows = written(_describe(docs, heat), "shingle-sets")
-    prefixes = written(_prefix_rows(docs, heat), "shingle-prefixes")
+    prefixes = rows.select("grp", F.explode("prefix").alias("shingle"))
     lowest = written(prefixes.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high"))
                      .where("low < high").select("shingle", "low"), "shared-shingles")
     shared = written(prefixes.join(lowest, "shingle").select("shingle", "low", "grp").distinct(), "shared-prefixes")
 
-    sets = rows.where("n > 0").groupBy("set", "grp", "n").agg(F.min("row_key").alias("row_key"), F.first("bits").alias("bits"))
+    sets = written(rows.where("n > 0").groupBy("set", "grp", "n").agg(
+        F.min("row_key").alias("row_key"), F.first("bits").alias("bits")), "distinct-sets")
     crowded = sets.groupBy("grp").agg(F.count("*").alias("k")).where("k > 1").select("grp")
-    matched = shared.select("grp").union(crowded).distinct()
-    sets = written(sets.join(matched, "grp", "left_semi"), "matched-sets")
-    contents = written(_set_rows(docs.join(sets.select("row_key", "set").distinct(), "row_key")
-                                 .dropDuplicates(["set"])), "set-contents")
     inside = crowded.select(F.col("grp").alias("x"), F.col("grp").alias("y"))
     to_lowest = shared.where("low != grp").select(F.col("low").alias("x"), F.col("grp").alias("y")).distinct()
-    links = written(_verified(to_lowest.union(inside), sets, contents), "similar-pairs")
+    links = written(_verified(to_lowest.union(inside), sets, docs), "similar-pairs")
     family = components(links)
 
     # Whatever shares a prefix shingle and is not yet joined.
@@ -206,7 +198,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     of = of.join(split, "shingle")
     apart = (of.alias("s").join(of.alias("t"), "shingle").where("s.label < t.label")
              .select(F.col("s.grp").alias("x"), F.col("t.grp").alias("y")).distinct())
-    family = components(links.union(_verified(apart, sets, contents)))
+    family = components(links.union(_verified(apart, sets, docs)))
 
     labelled = rows.join(family, rows["set"] == family["node"], "left").select(
         "row_key", "doc_id", "n", F.when(F.col("n") > 0, label).alias("label"))

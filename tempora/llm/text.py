@@ -46,6 +46,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """Sorted distinct values."""
+    keys = np.sort(keys)
+    return keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all rows, and where each row starts (n + 1 offsets).
     Null rows are empty."""
@@ -92,7 +98,7 @@ def words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False,
     edge[offsets] = True
     start = np.flatnonzero(solid[1:-1] & (~solid[:-2] | edge[:-1]))
     end = np.flatnonzero(solid[1:-1] & (~solid[2:] | edge[1:])) + 1
-    row = np.searchsorted(offsets, start, "right") - 1
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(start, offsets)))
     return Words(start, end, row, range_hashes(data, start, end, FOLDED if fold_case else PLAIN))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.llm.tables import bounded_sample, documents, id_remainder
-from tempora.llm.text import FOLDED, NOT_WORD, range_hashes, slices, text_bytes, words
+from tempora.llm.text import FOLDED, NOT_WORD, distinct, range_hashes, slices, text_bytes, words
 
 TERM_BITS = 20
 #: A word also counts by its beginning, which related words share.
@@ -30,7 +30,7 @@ def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     stems = range_hashes(data, found.start[long], found.start[long] + STEM_BYTES, FOLDED)
     term = np.concatenate([found.hash, stems + np.uint64(1)]) >> np.uint64(64 - TERM_BITS)
     row = np.concatenate([found.row, found.row[long]])
-    keys = np.unique((row.astype(np.uint64) << np.uint64(TERM_BITS)) | term)
+    keys = distinct((row.astype(np.uint64) << np.uint64(TERM_BITS)) | term)
     starts = np.searchsorted(keys, np.arange(len(offsets), dtype=np.uint64) << np.uint64(TERM_BITS))
     return (keys & np.uint64((1 << TERM_BITS) - 1)).astype(np.int32), starts
 
