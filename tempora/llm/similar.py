@@ -27,6 +27,8 @@ _HASH_BITS = 48
 _HASH = np.uint64((1 << _HASH_BITS) - 1)
 _HEAT_SLOTS = 1 << 20
 _BITMAP = 1024
+#: Rows of two numbers that are sent to every executor at most; beyond, texts are shuffled.
+BROADCAST_ROWS = 1_000_000
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -115,15 +117,21 @@ def _describe(docs: DataFrame, heat) -> DataFrame:
 
 
 def _set_rows(docs: DataFrame) -> DataFrame:
+    """The shingles of each set in order, and apart those of the lowest quarter
+    of the hash range."""
+
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", rows=1 << 15):
             hashes, starts = shingles(part.column("text"))
             raw = hashes.view(np.uint8).reshape(-1, 8)[:, :_HASH_BITS // 8].tobytes()
+            quarter = np.concatenate([[0], np.cumsum(hashes < (1 << (_HASH_BITS - 2)))])
+            cuts = starts[:-1] + np.diff(quarter[starts])
             yield pa.RecordBatch.from_arrays(
-                [part.column("set"), pa.array([raw[6 * a:6 * b] for a, b in zip(starts, starts[1:])], pa.binary())],
-                ["set", "shingles"])
+                [part.column("set"), pa.array([raw[6 * a:6 * b] for a, b in zip(starts, cuts)], pa.binary()),
+                 pa.array([raw[6 * a:6 * b] for a, b in zip(starts, starts[1:])], pa.binary())],
+                ["set", "quarter", "shingles"])
 
-    return docs.select("set", "text").mapInArrow(packed, "set long, shingles binary")
+    return docs.select("set", "text").mapInArrow(packed, "set long, quarter binary, shingles binary")
 
 
 def _may_match(a: str, b: str) -> Column:
@@ -136,8 +144,10 @@ def _may_match(a: str, b: str) -> Column:
     return (100 * least >= PERCENT * most) & (apart * (100 + PERCENT) <= (100 - PERCENT) * both)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """Expand pairs of groups (x, y) to pairs of sets and keep true matches (a, b)."""
+def _compared(pairs: DataFrame, contents: DataFrame, column: str) -> DataFrame:
+    """Pairs (a, b, total) whose shingles in `column` differ by no more than two
+    sets of `total` shingles may. For all shingles that is the exact test; any
+    part of them gives a lower bound of the difference."""
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def numbers(raw: bytes) -> np.ndarray:
@@ -147,23 +157,32 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             same = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                p, q = numbers(x.as_py()), numbers(y.as_py())
-                both = np.sort(np.concatenate([p, q]))
-                shared = int((both[1:] == both[:-1]).sum())
-                same.append(100 * shared >= PERCENT * (len(p) + len(q) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
+            for x, y, total in zip(batch.column("x"), batch.column("y"), batch.column("total").to_pylist()):
+                both = np.sort(np.concatenate([numbers(x.as_py()), numbers(y.as_py())]))
+                apart = len(both) - 2 * int((both[1:] == both[:-1]).sum())
+                same.append(apart * (100 + PERCENT) <= (100 - PERCENT) * total)
+            yield batch.select(["a", "b", "total"]).filter(pa.array(same, pa.bool_()))
+
+    one, two = (contents.select(F.col("set").alias(k), F.col(column).alias(v)) for k, v in (("a", "x"), ("b", "y")))
+    return (pairs.join(one, "a").join(two, "b").select("a", "b", "total", "x", "y")
+            .mapInArrow(compared, "a long, b long, total long"))
 
+
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Expand pairs of groups (x, y) to pairs of sets and keep true matches (a, b)."""
     p, q = sets.alias("p"), sets.alias("q")
     expanded = written(
         pairs.join(p, F.col("x") == F.col("p.grp")).join(q, F.col("y") == F.col("q.grp"))
         .where((F.col("p.set") != F.col("q.set")) & _may_match("p", "q"))
-        .select(F.least("p.set", "q.set").alias("a"), F.greatest("p.set", "q.set").alias("b")).distinct(),
-        "candidate-pairs")
-    needed = expanded.select("a").union(expanded.select("b")).distinct().join(sets, F.col("a") == F.col("set"))
-    contents = written(_set_rows(docs.join(needed.select("row_key", "set"), "row_key")), "set-contents")
-    one, two = (contents.select(F.col("set").alias(k), F.col("shingles").alias(v)) for k, v in (("a", "x"), ("b", "y")))
-    return expanded.join(one, "a").join(two, "b").select("a", "b", "x", "y").mapInArrow(compared, "a long, b long")
+        .select(F.least("p.set", "q.set").alias("a"), F.greatest("p.set", "q.set").alias("b"),
+                (F.col("p.n") + F.col("q.n")).alias("total")).distinct(), "candidate-pairs")
+    needed = written(expanded.select("a").union(expanded.select("b")).distinct()
+                     .join(sets, F.col("a") == F.col("set")).select("row_key", "set"), "needed-sets")
+    if needed.count() <= BROADCAST_ROWS:
+        needed = F.broadcast(needed)
+    contents = written(_set_rows(docs.join(needed, "row_key")), "set-contents")
+    close = written(_compared(expanded, contents, "quarter"), "close-pairs")
+    return _compared(close, contents, "shingles").select("a", "b")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
