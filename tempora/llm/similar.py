@@ -25,8 +25,10 @@ SHINGLE = 5
 PERCENT = 75
 _HASH_BITS = 48
 _HASH = np.uint64((1 << _HASH_BITS) - 1)
-_HEAT_SLOTS = 1 << 20
+_HEAT_SLOTS = 1 << 22
 _BITMAP = 1024
+#: Prefixes are longer by a COMMON-th of the set, so that similar sets share more than that many shingles in them.
+COMMON = 20
 #: Rows of two numbers that are sent to every executor at most; beyond, texts are shuffled.
 BROADCAST_ROWS = 1_000_000
 
@@ -63,12 +65,12 @@ def shingle_heat(docs: DataFrame) -> np.ndarray:
         for part in slices(batches, "text", rows=1 << 15):
             total += np.bincount((shingles(part.column("text"))[0] % np.uint64(_HEAT_SLOTS)).astype(np.int64),
                                  minlength=_HEAT_SLOTS)
-        slot = np.flatnonzero(total > max(4 * total.mean(), total.sum() / (1 << 17), 8))
+        slot = np.flatnonzero(total > max(4 * total.mean(), total.sum() / (1 << 19), 8))
         yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total[slot])], ["slot", "n"])
 
     rows = docs.select("text").mapInArrow(busy, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    heat = np.zeros(_HEAT_SLOTS, np.uint64)
-    heat[rows.column("slot").to_numpy()] = np.log2(rows.column("n").to_numpy()).astype(np.uint64) + np.uint64(1)
+    heat = np.zeros(_HEAT_SLOTS, np.uint8)
+    heat[rows.column("slot").to_numpy()] = np.log2(rows.column("n").to_numpy()).astype(np.uint8) + 1
     return heat
 
 
@@ -77,9 +79,9 @@ def _prefixes(hashes: np.ndarray, starts: np.ndarray, heat: np.ndarray) -> tuple
     start. A shingle is named by its place in the order: heat, then hash."""
     size = np.diff(starts)
     row = np.repeat(np.arange(len(size), dtype=np.uint64), size)
-    level = heat[(hashes % np.uint64(_HEAT_SLOTS)).astype(np.int64)]
+    level = heat[(hashes % np.uint64(_HEAT_SLOTS)).astype(np.int64)].astype(np.uint64)
     place = np.sort((row << np.uint64(_HASH_BITS)) | (level << np.uint64(_HASH_BITS - 6)) | (hashes >> np.uint64(6)))
-    prefix = np.where(size > 0, size - -(-PERCENT * size // 100) + 1, 0)
+    prefix = np.where(size > 0, size - -(-PERCENT * size // 100) + size // COMMON + 1, 0)
     ends = np.concatenate([[0], np.cumsum(prefix)])
     at = np.arange(ends[-1]) + np.repeat(starts[:-1] - ends[:-1], prefix)
     return place[at] & _HASH, ends
@@ -210,13 +212,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     # Whatever shares a prefix shingle and is not yet joined.
     label = F.coalesce("component", "set")
-    of = written(shared.select("shingle", "grp").join(sets.select("set", "grp"), "grp")
+    of = written(shared.select("shingle", "grp").join(sets.select("set", "grp", "n"), "grp")
                  .join(family, F.col("set") == F.col("node"), "left")
-                 .select("shingle", "grp", label.alias("label")).distinct(), "shingle-families")
+                 .select("shingle", "grp", "n", label.alias("label")).distinct(), "shingle-families")
     split = of.groupBy("shingle").agg(F.min("label").alias("l"), F.max("label").alias("h")).where("l < h").select("shingle")
     of = of.join(split, "shingle")
-    apart = (of.alias("s").join(of.alias("t"), "shingle").where("s.label < t.label")
-             .select(F.col("s.grp").alias("x"), F.col("t.grp").alias("y")).distinct())
+    least = F.least("s.n", "t.n")
+    apart = (of.alias("s").join(of.alias("t"), "shingle")
+             .where((F.col("s.label") < F.col("t.label")) & (100 * least >= PERCENT * F.greatest("s.n", "t.n")))
+             .groupBy(F.col("s.grp").alias("x"), F.col("t.grp").alias("y"), least.alias("n"))
+             .agg(F.count("*").alias("common"))
+             .where(F.col("common") > F.floor(F.col("n") / COMMON)).select("x", "y"))
     family = components(links.union(_verified(apart, sets, docs)))
 
     labelled = rows.join(family, rows["set"] == family["node"], "left").select(
