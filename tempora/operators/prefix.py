@@ -8,11 +8,10 @@ holding a third of all rows is a third of the job in one task, and a frame
 with no key at all is the whole job in one task.
 
 ``prefix_aggregate`` splits such groups. Rows of a key with more than
-``rows_per_bucket`` rows are cut into buckets along a numeric column that
-rises with the ordering. Each bucket is evaluated as its own window frame;
+``rows_per_bucket`` rows are cut into buckets by range partitioning on the
+ordering. Each bucket is evaluated as its own window frame;
 the aggregate of all earlier buckets of the key comes from a small table of
-bucket totals (at most about ``2 * rows / rows_per_bucket`` rows) that is
-broadcast back. Keys below the threshold stay one bucket and cost the same
+bucket totals that is joined back. Keys below the threshold stay one bucket and cost the same
 as a plain window. Only sum, count, min and max are allowed, because those
 combine across buckets exactly.
 """
@@ -29,10 +28,6 @@ from tempora.session import checkpoint_root, conf_int
 
 ROWS_PER_BUCKET_CONF = "tempora.prefix.rowsPerBucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-# Largest bucket table we broadcast; past it the bucket totals are joined
-# with a shuffle instead.
-BROADCAST_ROWS_CONF = "tempora.prefix.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 500_000
 
 _FINAL = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
 _RUNNING = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
@@ -55,7 +50,6 @@ def prefix_aggregate(
     order: Sequence[str],
     *,
     partition_by: Sequence[str] = (),
-    bucket_on: str | None = None,
     frame: str = "rows",
     include_current: bool = True,
     rows_per_bucket: int | None = None,
@@ -70,22 +64,12 @@ def prefix_aggregate(
     every earlier row (plus the row itself if ``include_current``); the
     ordering should then be total. With ``frame="range"`` the ordering is one
     numeric column and rows with an equal value are all in or all out of
-    each other's frame. ``bucket_on`` (default ``order[0]``) must be numeric
-    and never fall as the ordering rises.
-
-    Sizing the buckets takes one small action over the keys. Any bucketing
-    that rises with the ordering gives the same answer, so the sizing may
-    come from ``stats_from``: cheaper rows with the same ``partition_by`` and
-    ``bucket_on`` columns covering ``df``'s rows (the same rows before an
-    earlier pass, or a superset read straight from the scan).
-
-    With no ``partition_by``, ``split="range"`` cuts the rows by Spark's
-    range partitioning on the whole ordering instead of equal-width ranges
-    of ``bucket_on``: the boundaries come from a sample, so a burst in the
-    ordering is split as evenly as the rest (only exact ties stay together).
-    The bucketed rows are checkpointed once so every use sees the same
-    buckets; this costs a write and suits orderings that are not spread
-    evenly, such as event time.
+    each other's frame.
+
+    Finding the heavy keys takes one small action. It may count
+    ``stats_from`` instead: cheaper rows with the same ``partition_by``
+    columns covering ``df``'s rows. With no ``partition_by``,
+    ``split="range"`` cuts the rows without counting them first.
     """
     if frame not in ("rows", "range"):
         raise ValueError("frame must be 'rows' or 'range'")
@@ -97,68 +81,44 @@ def prefix_aggregate(
     spark = df.sparkSession
     rpb = rows_per_bucket or conf_int(spark, ROWS_PER_BUCKET_CONF,
                                       DEFAULT_ROWS_PER_BUCKET)
-    max_bcast = conf_int(spark, BROADCAST_ROWS_CONF, DEFAULT_BROADCAST_ROWS)
     pk = list(partition_by)
-    b = bucket_on or order[0]
 
     tmp = {name: f"__pa_{i}" for i, name in enumerate(aggs)}
     d = df.select("*", *[c.alias(tmp[name]) for name, (_, c) in aggs.items()])
 
-    # 1. Decide the buckets: one per light key, several per heavy key. One
-    #    small action counts heavy keys and their buckets, so every
-    #    broadcast below has a known size.
-    n_prior_rows = 0
+    # 1. Decide the buckets: one per light key, several per heavy key. Heavy
+    #    keys are cut where Spark's range partitioning cuts their ordering, so
+    #    a far-off value cannot leave all others in one bucket. The partition
+    #    a row lands in is its bucket; as totals and frames must see the same
+    #    assignment, those rows are written once to the checkpoint folder.
+    def cut(rows: DataFrame, n: int) -> DataFrame:
+        checkpoint_root(spark)
+        return (rows.repartitionByRange(n, *pk, *order)
+                .withColumn("__pa_b", F.spark_partition_id().cast("bigint"))
+                .checkpoint(eager=True))
+
+    split_rows = False
     sizing = stats_from if stats_from is not None else d
     if pk:
-        stats = (sizing.groupBy(*pk)
-                 .agg(F.count(F.lit(1)).alias("__pa_n"),
-                      F.min(b).alias("__pa_lo"), F.max(b).alias("__pa_hi"))
+        heavy = (sizing.groupBy(*pk).agg(F.count(F.lit(1)).alias("__pa_n"))
                  .where(F.col("__pa_n") > rpb)
-                 .select(*[F.col(k).alias(f"__pa_k{i}") for i, k in enumerate(pk)],
-                         "__pa_lo",
-                         F.ceil(F.col("__pa_n") / F.lit(rpb)).alias("__pa_nb"),
-                         F.ceil((F.col("__pa_hi") - F.col("__pa_lo") + 1)
-                                / F.ceil(F.col("__pa_n") / F.lit(rpb)))
-                         .alias("__pa_w")))
-        heavy_keys, total_buckets = stats.agg(
-            F.count(F.lit(1)), F.sum("__pa_nb")).first()
-        if heavy_keys:
-            side = stats.drop("__pa_nb")
-            side = F.broadcast(side) if heavy_keys <= max_bcast else side
-            cond = [d[k].eqNullSafe(side[f"__pa_k{i}"]) for i, k in enumerate(pk)]
-            d = (d.join(side, cond, "left")
-                 .withColumn("__pa_b", F.coalesce(
-                     F.floor((F.col(b) - F.col("__pa_lo")) / F.col("__pa_w")),
-                     F.lit(0)).cast("bigint"))
-                 .drop(*[f"__pa_k{i}" for i in range(len(pk))], "__pa_lo"))
-            if heavy_keys > max_bcast:
-                # A shuffled join leaves rows clustered by key alone, which
-                # would satisfy the window below; force the split.
-                d = d.repartition(*pk, "__pa_b")
-            n_prior_rows = int(total_buckets)
+                 .select(*[F.col(k).alias(f"__pa_k{i}") for i, k in enumerate(pk)], "__pa_n"))
+        n_buckets = heavy.agg(F.sum(F.ceil(F.col("__pa_n") / F.lit(rpb)))).first()[0]
+        whole = F.lit(-1).cast("bigint").alias("__pa_b")
+        if n_buckets:
+            split_rows = True
+            cond = [d[k].eqNullSafe(heavy[f"__pa_k{i}"]) for i, k in enumerate(pk)]
+            columns = d.columns
+            d = (d.join(heavy, cond, "left_anti").select(*columns, whole)
+                 .unionByName(cut(d.join(heavy, cond, "left_semi").select(*columns), int(n_buckets))))
         else:
-            d = d.withColumn("__pa_b", F.lit(0).cast("bigint"))
-    elif split == "range":
-        # The partition a row lands in becomes its bucket. Both the bucket
-        # totals and the frames must see the same assignment, so the rows
-        # are written once to the shared checkpoint folder (which also cuts
-        # the lineage) rather than range-partitioned twice.
-        checkpoint_root(spark)
-        n_parts = conf_int(spark, "spark.sql.shuffle.partitions", 200)
-        d = (d.repartitionByRange(n_parts, *order)
-             .withColumn("__pa_b", F.spark_partition_id().cast("bigint"))
-             .checkpoint(eager=True))
-        n_prior_rows = n_parts
+            d = d.select("*", whole)
+    elif split == "range" or sizing.count() > rpb:
+        split_rows = True
+        n = conf_int(spark, "spark.sql.shuffle.partitions", 200)
+        d = cut(d, n if split == "range" else max(n, math.ceil(sizing.count() / rpb)))
     else:
-        n, lo, hi = sizing.agg(F.count(F.lit(1)), F.min(b), F.max(b)).first()
-        if n and n > rpb and lo is not None:
-            width = math.ceil((hi - lo + 1) / math.ceil(n / rpb))
-            d = d.withColumn("__pa_b", F.coalesce(
-                F.floor((F.col(b) - F.lit(lo)) / F.lit(width)),
-                F.lit(0)).cast("bigint"))
-            n_prior_rows = math.ceil(n / rpb)
-        else:
-            d = d.withColumn("__pa_b", F.lit(0).cast("bigint"))
+        d = d.withColumn("__pa_b", F.lit(0).cast("bigint"))
 
     bucketed = d
 
@@ -171,12 +131,12 @@ def prefix_aggregate(
                         .alias(f"{tmp[name]}_w")
                         for name, (kind, _) in aggs.items()])
 
-    if n_prior_rows == 0:
+    if not split_rows:
         out = d.select("*", *[F.col(f"{tmp[name]}_w").alias(name)
                               for name in aggs])
     else:
         # 3. Totals of all earlier buckets of the same key.
-        src = bucketed if not pk else bucketed.where(F.col("__pa_w").isNotNull())
+        src = bucketed if not pk else bucketed.where("__pa_b >= 0")
         tot = src.groupBy(*pk, "__pa_b").agg(
             *[_RUNNING[kind](F.col(tmp[name])).alias(tmp[name])
               for name, (kind, _) in aggs.items()])
@@ -187,10 +147,9 @@ def prefix_aggregate(
             F.col("__pa_b").alias("__pa_pb"),
             *[_FINAL[kind](F.col(tmp[name])).over(wb).alias(f"{tmp[name]}_p")
               for name, (kind, _) in aggs.items()])
-        side = F.broadcast(prior) if n_prior_rows <= max_bcast else prior
         cond = [F.col("__pa_b") == F.col("__pa_pb")] + [
-            d[k].eqNullSafe(side[f"__pa_k{i}"]) for i, k in enumerate(pk)]
-        d = d.join(side, cond, "left")
+            d[k].eqNullSafe(prior[f"__pa_k{i}"]) for i, k in enumerate(pk)]
+        d = d.join(prior, cond, "left")
         out = d.select("*", *[
             _combine(kind, F.col(f"{tmp[name]}_p"), F.col(f"{tmp[name]}_w"))
             .alias(name) for name, (kind, _) in aggs.items()])

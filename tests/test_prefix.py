@@ -34,3 +34,12 @@ def test_prefix_equals_window(spark, rows, keyed, frame, include, split):
                            include_current=include, rows_per_bucket=4, split=split)
     exp = naive(df, pk, order, frame, include).select(*got.columns)
     assert sorted(map(str, got.collect())) == sorted(map(str, exp.collect()))
+
+
+def test_a_far_off_value_among_regular_ones(spark):
+    # 3,000 rows a second apart and one at the beginning of time, for one key.
+    rows = spark.range(3000).select(F.lit("k").alias("k"), (F.col("id") * 1000 + 1_700_000_000_000).alias("t"))
+    rows = rows.union(spark.createDataFrame([("k", 0)], "k string, t long"))
+    for keys in (["k"], []):
+        out = prefix_aggregate(rows, {"n": ("count", F.lit(1))}, ["t"], partition_by=keys, rows_per_bucket=300)
+        assert [r.n for r in out.orderBy("t").collect()] == list(range(1, 3002))
