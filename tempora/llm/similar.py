@@ -197,10 +197,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                        F.col("text").cast("string").alias("text"))
     heat = docs.sparkSession.sparkContext.broadcast(shingle_heat(docs))
     rows = written(_describe(docs, heat), "shingle-sets")
-    prefixes = rows.select("grp", F.explode("prefix").alias("shingle"))
+    prefixes = rows.select("grp", "n", F.posexplode("prefix").alias("at", "shingle")).withColumn(
+        "early", F.col("at") < F.col("n") - F.ceil(2 * PERCENT * F.col("n") / (100 + PERCENT)) + F.floor(F.col("n") / COMMON) + 1)
     lowest = written(prefixes.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high"))
                      .where("low < high").select("shingle", "low"), "shared-shingles")
-    shared = written(prefixes.join(lowest, "shingle").select("shingle", "low", "grp").distinct(), "shared-prefixes")
+    shared = written(prefixes.join(lowest, "shingle").select("shingle", "low", "grp", "early").distinct(), "shared-prefixes")
 
     sets = written(rows.where("n > 0").groupBy("set", "grp", "n").agg(
         F.min("row_key").alias("row_key"), F.first("bits").alias("bits")), "distinct-sets")
@@ -210,17 +211,18 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     links = written(_verified(to_lowest.union(inside), sets, docs), "similar-pairs")
     family = components(links)
 
-    # Whatever shares a prefix shingle and is not yet joined.
+    # Whatever shares a prefix shingle and is not yet joined. A set that is no larger than its match shares
+    # nearly all of itself, so the shingles they share begin early in it, and in both if their sizes are equal.
     label = F.coalesce("component", "set")
-    of = written(shared.select("shingle", "grp").join(sets.select("set", "grp", "n"), "grp")
+    of = written(shared.select("shingle", "grp", "early").join(sets.select("set", "grp", "n"), "grp")
                  .join(family, F.col("set") == F.col("node"), "left")
-                 .select("shingle", "grp", "n", label.alias("label")).distinct(), "shingle-families")
+                 .select("shingle", "grp", "n", "early", label.alias("label")).distinct(), "shingle-families")
     split = of.groupBy("shingle").agg(F.min("label").alias("l"), F.max("label").alias("h")).where("l < h").select("shingle")
     of = of.join(split, "shingle")
-    least = F.least("s.n", "t.n")
-    apart = (of.alias("s").join(of.alias("t"), "shingle")
-             .where((F.col("s.label") < F.col("t.label")) & (100 * least >= PERCENT * F.greatest("s.n", "t.n")))
-             .groupBy(F.col("s.grp").alias("x"), F.col("t.grp").alias("y"), least.alias("n"))
+    apart = (of.where("early").alias("s").join(of.alias("t"), "shingle")
+             .where((F.col("s.label") != F.col("t.label")) & (100 * F.col("s.n") >= PERCENT * F.col("t.n")))
+             .where("s.n < t.n or (s.n = t.n and t.early and s.label < t.label)")
+             .groupBy(F.col("s.grp").alias("x"), F.col("t.grp").alias("y"), F.col("s.n").alias("n"))
              .agg(F.count("*").alias("common"))
              .where(F.col("common") > F.floor(F.col("n") / COMMON)).select("x", "y"))
     family = components(links.union(_verified(apart, sets, docs)))
