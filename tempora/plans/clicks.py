@@ -18,7 +18,8 @@ from tempora.operators.frames import trailing_time_sum, with_previous_distinct
 from tempora.operators.topn import top_n, top_n_per_group
 from tempora.operators.windows import (cumulate_aggregate, cumulate_distinct,
                                        early_firing_counts, window_aggregate)
-from tempora.sources.sinks import replace_table
+from tempora.session import workspace
+from tempora.sources.sinks import stored
 from tempora.sources.tables import read_table
 
 
@@ -33,12 +34,15 @@ def _views(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # --- per-URL window counts --------------------------------------------------
 
-def url_view_count_sliding(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Views per URL in 10 s windows sliding every 5 s."""
+def url_view_count_sliding(spark: SparkSession, sf_dir: str,
+                           target: str | None = None) -> DataFrame:
+    """Views per URL in 10 s windows sliding every 5 s, written to ``target``
+    (a new folder of the workspace if there is none)."""
     counts = window_aggregate(_views(spark, sf_dir).select("url", "timestamp"),
                               "timestamp", 10_000, [F.count(F.lit(1)).alias("count")],
                               keys=["url"], slide=5_000)
-    return counts.select("url", "count", "window_start", "window_end")
+    return stored(counts.select("url", "count", "window_start", "window_end"),
+                  target or workspace(spark, "url_view_count_sliding"))
 
 
 URL_VIEW_COUNT_SLIDING_SQL = """
@@ -50,12 +54,14 @@ GROUP BY url, ws
 """
 
 
-def url_view_count_tumbling(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Views per URL in 10 s tumbling windows."""
+def url_view_count_tumbling(spark: SparkSession, sf_dir: str,
+                            target: str | None = None) -> DataFrame:
+    """Views per URL in 10 s tumbling windows, written like the sliding ones."""
     counts = window_aggregate(_views(spark, sf_dir).select("url", "timestamp"),
                               "timestamp", 10_000, [F.count(F.lit(1)).alias("count")],
                               keys=["url"])
-    return counts.select("url", "count", "window_start", "window_end")
+    return stored(counts.select("url", "count", "window_start", "window_end"),
+                  target or workspace(spark, "url_view_count_tumbling"))
 
 
 URL_VIEW_COUNT_TUMBLING_SQL = """
@@ -409,10 +415,3 @@ SELECT id, seq, timestamp, sum(id) OVER w::BIGINT AS sum_id,
 FROM web_events WHERE timestamp IS NOT NULL
 WINDOW w AS (ORDER BY timestamp, id, seq ROWS BETWEEN 1 PRECEDING AND CURRENT ROW)
 """
-
-
-def write_url_view_counts(spark: SparkSession, sf_dir: str, target: str) -> None:
-    """Write the sliding and tumbling per-URL counts to ``target/sliding``
-    and ``target/tumbling``."""
-    replace_table(url_view_count_sliding(spark, sf_dir), f"{target}/sliding")
-    replace_table(url_view_count_tumbling(spark, sf_dir), f"{target}/tumbling")

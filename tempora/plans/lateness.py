@@ -13,7 +13,8 @@ from tempora.operators.lateness import classify_lateness, max_time_before
 from tempora.operators.prefix import prefix_aggregate
 from tempora.operators.topn import top_n_per_group
 from tempora.operators.windows import assign_windows
-from tempora.sources.sinks import replace_table
+from tempora.session import workspace
+from tempora.sources.sinks import stored
 from tempora.sources.tables import read_table
 
 
@@ -23,17 +24,19 @@ def _timed_clicks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # --- watermark audit --------------------------------------------------------
 
-def watermark_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+def watermark_audit(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """For every click: the ascending watermark it met and whether it was
-    late (``timestamp <= watermark``)."""
+    late (``timestamp <= watermark``). The audit table is written to ``target``
+    (a new folder of the workspace if there is none)."""
     rows = read_table(spark, sf_dir, "web_events").select("id", "seq", "timestamp")
     marked = max_time_before(rows)
     wm = F.col("max_before") - F.lit(1)
-    return marked.select(
+    audit = marked.select(
         "id", "seq", "timestamp", wm.alias("watermark"),
         F.when(F.col("timestamp").isNull(), F.lit(None).cast("boolean"))
         .when(F.col("max_before").isNull(), F.lit(False))
         .otherwise(F.col("timestamp") <= wm).alias("is_late"))
+    return stored(audit, target or workspace(spark, "watermark_audit"))
 
 
 WATERMARK_AUDIT_SQL = """
@@ -92,10 +95,13 @@ def split_late_clicks(spark: SparkSession, sf_dir: str, size: int = 10_000,
     return SplitResult(counts, late)
 
 
-def late_rows_side_output(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Clicks per user in 10 s windows, without the rows that came after
-    their window closed (those go to ``split_late_clicks(...).late_rows``)."""
-    return split_late_clicks(spark, sf_dir).counts
+def late_rows_side_output(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Clicks per user in 10 s windows, written to ``target/counts``. Rows that
+    came after their window closed go unchanged to ``target/late_rows``."""
+    target = target or workspace(spark, "late_rows_side_output")
+    split = split_late_clicks(spark, sf_dir)
+    stored(split.late_rows, f"{target}/late_rows")
+    return stored(split.counts, f"{target}/counts")
 
 
 LATE_ROWS_SIDE_OUTPUT_SQL = """
@@ -149,10 +155,14 @@ def window_revisions(spark: SparkSession, sf_dir: str, size: int = 20_000,
     return RevisionResult(first.unionByName(late_rev), too_late)
 
 
-def late_data_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def late_data_revisions(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Views per URL in 20 s windows (10 s delay, 20 s allowed lateness),
-    re-emitted once per accepted late row."""
-    return window_revisions(spark, sf_dir).revisions
+    re-emitted once per accepted late row and written to ``target/revisions``.
+    Rows past the allowed lateness go unchanged to ``target/too_late``."""
+    target = target or workspace(spark, "late_data_revisions")
+    result = window_revisions(spark, sf_dir)
+    stored(result.too_late, f"{target}/too_late")
+    return stored(result.revisions, f"{target}/revisions")
 
 
 LATE_DATA_REVISIONS_SQL = """
@@ -246,26 +256,3 @@ def top_urls_with_late_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Top-2 URLs per 10 s window sliding by 5 s (10 s delay, 20 s allowed
     lateness), re-issued after every accepted late row."""
     return ranking_revisions(spark, sf_dir)
-
-
-# --- jobs writing every output table -------------------------------------------
-
-def write_late_rows_side_output(spark: SparkSession, sf_dir: str, target: str) -> None:
-    """Write the per-user counts to ``target/counts`` and every too-late row,
-    unchanged, to ``target/late_rows``."""
-    split = split_late_clicks(spark, sf_dir)
-    replace_table(split.counts, f"{target}/counts")
-    replace_table(split.late_rows, f"{target}/late_rows")
-
-
-def write_late_data_revisions(spark: SparkSession, sf_dir: str, target: str) -> None:
-    """Write the window revisions to ``target/revisions`` and the rows past
-    the allowed lateness, unchanged, to ``target/too_late``."""
-    result = window_revisions(spark, sf_dir)
-    replace_table(result.revisions, f"{target}/revisions")
-    replace_table(result.too_late, f"{target}/too_late")
-
-
-def write_watermark_audit(spark: SparkSession, sf_dir: str, target: str) -> None:
-    """Write the watermark audit table to ``target``."""
-    replace_table(watermark_audit(spark, sf_dir), target)

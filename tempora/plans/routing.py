@@ -44,8 +44,9 @@ def route_side_streams(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Route clicks to 'main', 'probe' and 'cart', write each stream to its
     own table (one pass) and return the written rows."""
     base = workspace(spark, "route_side_streams")
-    write_routes(route_clicks(read_table(spark, sf_dir, "web_events")), base)
-    return (spark.read.parquet(base)
+    routed = route_clicks(read_table(spark, sf_dir, "web_events"))
+    write_routes(routed, base)
+    return (spark.read.schema(routed.schema).parquet(base)
             .select("stream", "id", "seq", "user", "url", "timestamp"))
 
 

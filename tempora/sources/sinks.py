@@ -21,6 +21,12 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and return the written rows."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_routes(df: DataFrame, base: str, route_col: str = "stream",
                  fmt: str = "parquet") -> None:
     """Write each route to its own table ``base/<route>`` in one pass over

@@ -25,10 +25,14 @@ class TopicIngestJob:
         self.base, self.table = base.rstrip("/"), table
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = self.table.decode(batch)
-        rows = decoded.rows.withColumnRenamed("timestamp", "broker_time").select(*DECODED_COLS)
-        write_batch_output(rows, f"{self.base}/rows", batch_id)
-        write_batch_output(decoded.quarantine, f"{self.base}/quarantine", batch_id)
+        batch = batch.persist()
+        try:
+            decoded = self.table.decode(batch)
+            rows = decoded.rows.withColumnRenamed("timestamp", "broker_time").select(*DECODED_COLS)
+            write_batch_output(rows, f"{self.base}/rows", batch_id)
+            write_batch_output(decoded.quarantine, f"{self.base}/quarantine", batch_id)
+        finally:
+            batch.unpersist()
 
     def start(self, spark: SparkSession, source: str, checkpoint: str,
               files_per_batch: int = 1) -> StreamingQuery:

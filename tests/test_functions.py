@@ -70,3 +70,14 @@ def test_avro_round_trip_and_malformed_values(spark):
     dec = enc.select(avro_decode(F.col("v"), FIELDS).alias("d")).select("d.*")
     assert dec.where("NOT decoded").count() == 0
     assert sorted(map(tuple, dec.drop("decoded").collect()), key=str) == sorted(records, key=str)
+
+
+def test_avro_keeps_large_integers_next_to_nulls(spark):
+    records = [(None, "a", None, 2**53 + 1), (-5, None, "b", None), (2**31 - 1, "", "", -2**63)]
+    df = spark.createDataFrame(records, "id int, user string, url string, ts_int long").coalesce(1)
+    enc = df.select(avro_encode([F.col(c) for c, _ in FIELDS], FIELDS).alias("v"))
+    assert [bytes(r.v) for r in enc.collect()] == [encode_record(r, FIELDS) for r in records]
+    dec = enc.select(avro_decode(F.col("v"), FIELDS).alias("d")).where("d.decoded").select("d.*")
+    assert [tuple(r)[:4] for r in dec.collect()] == records
+    # The filter does not decode again: one Python step encodes and decodes.
+    assert dec._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1

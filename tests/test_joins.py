@@ -3,9 +3,9 @@
 from tempora.plans import actions, correlate, orders, students
 from tests.tables import write_tables
 
-STUDENTS = [(0, "Alice"), (1, "Bob"), (2, "Cary"), (3, "Dave")]
-SCORES = [(0, "Chinese", 96), (0, "Math", 80), (1, "Chinese", 88), (2, "English", 70),
-          (7, "Math", 50), (0, "Math", 80)]
+STUDENTS = [(10, "Nadia"), (11, "Tomás"), (12, "Ines"), (13, "Oleg")]
+SCORES = [(10, "Biology", 61), (10, "History", 74), (11, "Biology", 55), (12, "Latin", 90),
+          (17, "History", 33), (10, "History", 74)]
 
 
 def test_student_joins(spark):
@@ -17,32 +17,31 @@ def test_student_joins(spark):
     assert inner.count() == 5
     assert sorted(map(tuple, left.collect()), key=str) == sorted(map(tuple, right.collect()), key=str)
     assert left.where("name IS NULL").count() == 1 and left.count() == 6
-    assert full.count() == 7 and full.where("id = 3 AND subject IS NULL").count() == 1
+    assert full.count() == 7 and full.where("id = 13 AND subject IS NULL").count() == 1
     summary = {r.id: (r.scores, r.subjects) for r in students.student_score_summary(spark, folder).collect()}
-    assert summary == {0: (3, 2), 1: (1, 1), 2: (1, 1), 3: (0, 0)}
+    assert summary == {10: (3, 2), 11: (1, 1), 12: (1, 1), 13: (0, 0)}
 
 
 def test_band_join_without_key(spark):
-    views = [(i, "u", "./x", s * 1000, i) for i, s in enumerate([2, 10, 20, 50, 80, 110, 120, 150])]
-    rules = [(1, "a", "b", 50_000), (2, "a", "c", 100_000)]
+    views = [(i, "u", "./x", s * 1000, i) for i, s in enumerate([9, 10, 40, 70, 71, 169, 170, 230, 231])]
+    rules = [(1, "a", "b", 40_000), (2, "a", "c", 200_000)]
     folder = write_tables(spark, {"web_events": views, "action_rules": rules})
     out = correlate.rule_change_band_join(spark, folder)
     got = sorted((r.rule_id, r.timestamp // 1000) for r in out.collect())
-    assert got == [(1, 20), (1, 50), (1, 80), (2, 80), (2, 110), (2, 120)]
+    assert got == [(1, 10), (1, 40), (1, 70), (2, 170), (2, 230)]
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
 def test_interval_join_bounds_inclusive(spark):
     views = [(i, u, "./x", s * 1000, i) for i, (u, s) in enumerate(
-        [("Mary", 2), ("Alice", 10), ("Alice", 20), ("Bob", 50), ("Alice", 80), ("Bob", 110),
-         ("Alice", 120), ("Jane", 150)])]
-    made = [("Alice", "order-2", "create", 50_000, 100), ("Bob", "order-3", "create", 100_000, 101),
-            ("Bob", "order-3", "pay", 101_000, 102)]
+        [("nadia", 269), ("nadia", 270), ("oleg", 300), ("nadia", 330), ("nadia", 331), ("oleg", 615)])]
+    made = [("nadia", "n-1", "create", 300_000, 100), ("oleg", "n-2", "create", 600_000, 101),
+            ("oleg", "n-2", "pay", 610_000, 102)]
     folder = write_tables(spark, {"web_events": views, "order_events": made})
     got = sorted((r.orderId, r.view_time // 1000) for r in
                  orders.order_view_interval_join(spark, folder).collect())
-    assert got == [("order-2", 20), ("order-2", 80), ("order-3", 110)]
+    assert got == [("n-1", 270), ("n-1", 330), ("n-2", 615)]
 
 
 def test_cogroup_keeps_one_sided_windows(spark):

@@ -8,7 +8,7 @@ import pytest
 from tempora.plans import actions, logins, orders
 from tests.tables import write_tables
 
-# Made-up logins: one user fails at 1-4 s, succeeds at 5 s, fails at 6-9 s.
+# One user fails at 1-4 s, succeeds at 5 s, fails at 6-9 s.
 LOGINS = [("u1", "10.0.0.1", "success" if s == 5 else "fail", s * 1000, s) for s in range(1, 10)]
 
 
@@ -51,15 +51,15 @@ def test_streak_alarms(spark, login_dir):
 
 
 def test_payment_within_limit_and_timeouts(spark):
-    rows = [("user_1", "order_1", "create", 1000, 1), ("user_2", "order_2", "create", 2000, 2),
-            ("user_1", "order_1", "modify", 20000, 3), ("user_1", "order_1", "pay", 60000, 4),
-            ("user_2", "order_3", "create", 600000, 5), ("user_2", "order_3", "pay", 1200000, 6),
-            ("user_3", "order_4", "create", 0, 7), ("user_3", "order_4", "pay", 900000, 8)]
+    rows = [("dina", "n-71", "create", 5000, 1), ("egon", "n-72", "create", 7000, 2),
+            ("dina", "n-71", "modify", 31000, 3), ("dina", "n-71", "pay", 45000, 4),
+            ("egon", "n-73", "create", 100000, 5), ("egon", "n-73", "pay", 999999, 6),
+            ("fay", "n-74", "create", 0, 7), ("fay", "n-74", "pay", 900000, 8)]
     folder = write_tables(spark, {"order_events": rows})
     paid = sorted(r.orderId for r in orders.order_paid_in_time(spark, folder).collect())
     timeouts = {r.orderId: r.timeout_ts for r in orders.order_payment_timeouts(spark, folder).collect()}
-    assert paid == ["order_1", "order_3"]
-    assert timeouts == {"order_2": 902000, "order_4": 900000}
+    assert paid == ["n-71", "n-73"]
+    assert timeouts == {"n-72": 907000, "n-74": 900000}
 
 
 def brute_force(rows, policy, limit=10_000):

@@ -58,7 +58,7 @@ def test_weighted_average_and_changelog(spark):
 
 
 def test_count_batches_and_sink(spark, tmp_path):
-    names = ["Alice", "Bob", "Cary", "Deepesh", "Elbow", "Fury", "Gus"]
+    names = [f"reader{i}" for i in range(7)]
     folder = write_tables(spark, {"user_scores": score_rows([(n, 100) for n in names])})
     out = scores.count_batched_sink(spark, folder).orderBy("seq").collect()
     assert [(r.batch_no, r.pos, r.complete) for r in out] == \

@@ -6,6 +6,7 @@ import pytest
 from tempora.plans import actions, logins, routing, scores, streams, topic
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
+from tests.tables import write_tables
 
 CASES = [
     ("stream_web_events_ingest", routing.WEB_EVENTS_INGEST_SQL),
@@ -28,3 +29,19 @@ def test_topic_stream_equals_batch_decode(spark):
     got = streams.stream_topic_ingest(spark, data_dir).drop("broker_time")
     expected = topic.topic_click_scan(spark, data_dir)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_rules_that_arrive_late_correct_earlier_matches(spark):
+    """After the restart come a rule with the time of an earlier one and a rule
+    behind actions that are already matched."""
+    rules = [(1, "login", "Buy", 0), (2, "login", "Pay", 10_000), (3, "login", "Buy", 10_000),
+             (4, "login", "view", 4_000)]
+    steps = [("login", 1), ("Buy", 2), ("login", 5), ("Buy", 6), ("login", 7), ("view", 8),
+             ("login", 10), ("Buy", 10), ("login", 11), ("Pay", 12)]
+    folder = write_tables(spark, {"action_rules": rules, "user_actions": [
+        ("nadia", action, s * 1000, i) for i, (action, s) in enumerate(steps)]})
+    got = sorted(map(tuple, streams.stream_rule_matches(spark, folder).collect()))
+    expected = actions.action_rule_matches(spark, folder)
+    assert [(r[1], r[-1]) for r in got] == [(1, 1), (5, 4), (7, 3)]
+    assert got == sorted(map(tuple, expected.select("name", "seq", "timestamp", "prev_action", "action",
+                                                    "rule_id").collect()))
