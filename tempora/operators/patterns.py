@@ -70,11 +70,12 @@ def next_matching(df: DataFrame, keys: Sequence[str], time: str, tiebreak: str,
 
 
 def streak_alarms(df: DataFrame, keys: Sequence[str], seq: str, is_fail: Column,
-                  is_reset: Column, threshold: int, out: str = "streak") -> DataFrame:
+                  is_reset: Column, threshold: int, out: str = "streak",
+                  start: Column | int = 0) -> DataFrame:
     """A per-key failure streak in ``seq`` order: a failure adds one, a
     reset sets it to zero, other rows leave it. Adds ``out`` (the streak
     after the row) and keeps every row; alarm rows are failures with
-    ``out >= threshold``.
+    ``out >= threshold``. ``start`` is the streak that a key enters with.
 
     The streak is the running failure count minus its value at the last
     reset, both running aggregates.
@@ -84,7 +85,7 @@ def streak_alarms(df: DataFrame, keys: Sequence[str], seq: str, is_fail: Column,
                              [seq], partition_by=keys)
     at_reset = prefix_aggregate(fails, {"__nreset": ("max", F.when(F.col("__r"), F.col("__nfail")))},
                                 [seq], partition_by=keys, stats_from=flagged)
-    return (at_reset.withColumn(out, (F.col("__nfail") - F.coalesce(F.col("__nreset"), F.lit(0)))
+    return (at_reset.withColumn(out, (F.col("__nfail") - F.coalesce(F.col("__nreset"), -F.lit(start)))
                                 .cast("int"))
             .withColumn("__alarm", F.col("__f") & (F.col(out) >= threshold))
             .drop("__nfail", "__nreset", "__r"))

@@ -1,22 +1,23 @@
 """Streaming jobs run over a table replayed as arriving files.
 
-Each function stages the table as slices in arrival (``seq``) order under
-the checkpoint folder, runs the streaming job over the first half, stops
-it, stages the rest and starts it again from its checkpoint, then returns
-the job's final table. The restart in the middle is part of every run: the
-result must not change because the job stopped.
+Each function stages the table slice by slice in arrival (``seq``) order
+under the checkpoint folder. After every slice it starts the streaming job,
+which takes the slice and stops; the next start goes on from the checkpoint.
+The restarts are part of every run: the result must not change because the
+job stopped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tempora.session import workspace
 from tempora.sources.tables import read_table
-from tempora.streaming.alarms import start_alarms
-from tempora.streaming.arrivals import arrival_source, stage_arrivals
+from tempora.streaming.alarms import StreakAlarmJob
+from tempora.streaming.arrivals import arrival_source, arriving
 from tempora.streaming.ingest import ClickIngestJob
 from tempora.streaming.orders import OrderStatusJob
 from tempora.streaming.rules import RuleMatchJob
@@ -24,19 +25,20 @@ from tempora.streaming.topic import TopicIngestJob
 from tempora.streaming.upsert import WeightedAvgUpsertJob
 from tempora.streaming.windows import SlidingCountJob
 
-SLICES = 4
+#: Rows that a streaming job takes at once; tables of fewer still come in two slices.
+ROWS_PER_SLICE = 50_000_000
+
+
+def _slices(table: DataFrame) -> int:
+    return max(2, -(-table.count() // ROWS_PER_SLICE))
 
 
 def _replay(spark: SparkSession, table: DataFrame, order_col: str, folder: str,
             run: Callable[[str], list]) -> None:
-    """Stage half the slices, run, stage the rest, run again (restart)."""
-    half = SLICES // 2
-    stage_arrivals(table, order_col, folder, SLICES, 0, half)
-    for q in run(arrival_source(folder)):
-        q.awaitTermination()
-    stage_arrivals(table, order_col, folder, SLICES, half, SLICES)
-    for q in run(arrival_source(folder)):
-        q.awaitTermination()
+    """Run the job once after each slice that arrives."""
+    for _ in arriving(table, order_col, folder, _slices(table)):
+        for q in run(arrival_source(folder)):
+            q.awaitTermination()
 
 
 def stream_web_events_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,12 +73,31 @@ GROUP BY url, ws
 """
 
 
+def stream_top_urls_ranked(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The two most viewed URLs of each sliding window, ranked when the window
+    closes on the live stream (10 s watermark)."""
+    base = workspace(spark, "stream_top_urls_ranked")
+    job = SlidingCountJob(f"{base}/job", top=2)
+    _replay(spark, read_table(spark, sf_dir, "web_events"), "seq", f"{base}/in",
+            lambda src: [job.start(spark, src, f"{base}/ckpt")])
+    job.finish(spark)
+    return job.result(spark)
+
+
+STREAM_TOP_URLS_RANKED_SQL = f"""
+SELECT window_end, rank::INTEGER AS rank, url, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY count DESC, url) AS rank
+  FROM ({STREAM_URL_VIEW_COUNT_SQL})) WHERE rank <= 2
+"""
+
+
 def stream_failure_alarms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Streak alarms on the live login stream, streaks kept across restarts."""
     base = workspace(spark, "stream_failure_alarms")
+    job = StreakAlarmJob(f"{base}/job")
     _replay(spark, read_table(spark, sf_dir, "login_events"), "seq", f"{base}/in",
-            lambda src: [start_alarms(spark, src, f"{base}/out", f"{base}/ckpt")])
-    return spark.read.parquet(f"{base}/out").select("userId", "seq", "timestamp", "streak")
+            lambda src: [job.start(spark, src, f"{base}/ckpt")])
+    return job.result(spark)
 
 
 def stream_order_status(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -126,17 +147,16 @@ def weighted_avg_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_rule_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Actions matched against rules arriving on their own stream; both
-    streams stop and restart half way."""
+    streams stop and restart after each slice."""
     base = workspace(spark, "stream_rule_matches")
     job = RuleMatchJob(f"{base}/job")
     rules = read_table(spark, sf_dir, "action_rules")
     actions = read_table(spark, sf_dir, "user_actions")
-    half = SLICES // 2
-    for first, last in ((0, half), (half, SLICES)):
-        stage_arrivals(rules, "rule_id", f"{base}/rules_in", SLICES, first, last)
+    slices = _slices(actions)
+    for _ in zip_longest(arriving(rules, "rule_id", f"{base}/rules_in", slices),
+                         arriving(actions, "seq", f"{base}/actions_in", slices)):
         job.start_rules(spark, arrival_source(f"{base}/rules_in"),
                         f"{base}/ckpt_rules").awaitTermination()
-        stage_arrivals(actions, "seq", f"{base}/actions_in", SLICES, first, last)
         job.start(spark, arrival_source(f"{base}/actions_in"),
                   f"{base}/ckpt_actions").awaitTermination()
     job.finish(spark)

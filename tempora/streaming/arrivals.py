@@ -1,45 +1,33 @@
 """Replay a table as a stream of files in arrival order.
 
-Streaming jobs read new files from a folder. ``stage_arrivals`` cuts a
-table into slices by its arrival column and writes them one after another,
-so a file stream source picks them up in that order, one slice per
-micro-batch. A replay can also be staged in two steps (some slices, then
-the rest) to exercise a stop and restart of the job in between.
+Streaming jobs read new files from a folder. ``arriving`` cuts a table into
+slices by its arrival column and writes one at a time, each as many files.
+A job started after a slice takes all of it as one micro-batch and stops;
+started again after the next slice, it goes on from its checkpoint.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def slice_bounds(df: DataFrame, seq: str, n_slices: int) -> list[tuple[int, int]]:
-    """``n_slices`` half-open ``seq`` ranges covering the table (one small
-    aggregate on the driver)."""
+def arriving(df: DataFrame, seq: str, folder: str, n_slices: int) -> Iterator[int]:
+    """Write ``df`` to ``folder/slice-<i>`` in at most ``n_slices`` steps, cut
+    into even ranges of ``seq``; yields after each. Rows without ``seq`` come
+    first. An empty table is one empty slice."""
     lo, hi = df.agg(F.min(seq), F.max(seq)).first()
     if lo is None:
-        return []
+        lo = hi = 0
     step = max(1, -(-(hi - lo + 1) // n_slices))
-    return [(lo + i * step, min(lo + (i + 1) * step, hi + 1))
-            for i in range(n_slices) if lo + i * step <= hi]
-
-
-def stage_arrivals(df: DataFrame, seq: str, folder: str, n_slices: int = 6,
-                   first: int = 0, last: int | None = None) -> int:
-    """Write slices ``first .. last - 1`` of ``df`` (cut by ``seq``) to
-    ``folder/slice-<i>`` in order; returns the number of slices written.
-    Rows without ``seq`` go to the first slice."""
-    bounds = slice_bounds(df, seq, n_slices)
-    last = len(bounds) if last is None else min(last, len(bounds))
-    for i in range(first, last):
-        lo, hi = bounds[i]
-        cond = (F.col(seq) >= lo) & (F.col(seq) < hi)
+    for i, start in enumerate(range(lo, hi + 1, step)):
+        rows = (F.col(seq) >= start) & (F.col(seq) < start + step)
         if i == 0:
-            cond = cond | F.col(seq).isNull()
-        # One file per slice; rows inside a slice need no order, since the
-        # jobs order each micro-batch by seq themselves.
-        df.where(cond).coalesce(1).write.mode("overwrite").parquet(f"{folder}/slice-{i:05d}")
-    return max(0, last - first)
+            rows = rows | F.col(seq).isNull()
+        df.where(rows).write.mode("overwrite").parquet(f"{folder}/slice-{i:05d}")
+        yield i
 
 
 def arrival_source(folder: str) -> str:

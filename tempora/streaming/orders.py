@@ -75,10 +75,8 @@ class OrderStatusJob:
         self.pending.write(keep, batch_id)
         self.mark.write(spark.createDataFrame([(m1,)], MARK), batch_id)
 
-    def start(self, spark: SparkSession, source: str, checkpoint: str,
-              files_per_batch: int = 1) -> StreamingQuery:
-        raw = (spark.readStream.schema(ORDER_EVENTS)
-               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+    def start(self, spark: SparkSession, source: str, checkpoint: str) -> StreamingQuery:
+        raw = spark.readStream.schema(ORDER_EVENTS).parquet(source)
         return (raw.writeStream.foreachBatch(self.process)
                 .option("checkpointLocation", checkpoint)
                 .trigger(availableNow=True).start())

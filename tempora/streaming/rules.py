@@ -116,15 +116,13 @@ class RuleMatchJob:
         self.waiting.write(candidates.where(~ready_cond), batch_id)
 
     def start_rules(self, spark: SparkSession, source: str, checkpoint: str) -> StreamingQuery:
-        rules = spark.readStream.schema(ACTION_RULES).option("maxFilesPerTrigger", 1).parquet(source)
+        rules = spark.readStream.schema(ACTION_RULES).parquet(source)
         return (rules.writeStream.format("parquet").option("path", self.rules_path)
                 .option("checkpointLocation", checkpoint).outputMode("append")
                 .trigger(availableNow=True).start())
 
-    def start(self, spark: SparkSession, source: str, checkpoint: str,
-              files_per_batch: int = 1) -> StreamingQuery:
-        actions = (spark.readStream.schema(USER_ACTIONS)
-                   .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+    def start(self, spark: SparkSession, source: str, checkpoint: str) -> StreamingQuery:
+        actions = spark.readStream.schema(USER_ACTIONS).parquet(source)
         return (actions.writeStream.foreachBatch(self.process)
                 .option("checkpointLocation", checkpoint)
                 .trigger(availableNow=True).start())

@@ -34,12 +34,10 @@ class TopicIngestJob:
         finally:
             batch.unpersist()
 
-    def start(self, spark: SparkSession, source: str, checkpoint: str,
-              files_per_batch: int = 1) -> StreamingQuery:
+    def start(self, spark: SparkSession, source: str, checkpoint: str) -> StreamingQuery:
         """From recorded topic files; a broker-backed run passes
         ``self.table.read_stream(spark)`` to :meth:`start_from` instead."""
-        raw = (spark.readStream.schema(TOPIC_RECORDS)
-               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+        raw = spark.readStream.schema(TOPIC_RECORDS).parquet(source)
         return self.start_from(raw, checkpoint)
 
     def start_from(self, records: DataFrame, checkpoint: str) -> StreamingQuery:

@@ -28,20 +28,22 @@ TARGET = T.StructType([T.StructField("name", T.StringType()),
 class WeightedAvgUpsertJob:
     def __init__(self, base: str):
         self.target = VersionedTable(f"{base.rstrip('/')}/target", TARGET)
+        self.changed = VersionedTable(f"{base.rstrip('/')}/changed", TARGET)
 
     def process(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         rows = changed.select("name", "sum_sw", "sum_w",
                               weighted_quotient("sum_sw", "sum_w").alias("weighted_avg"))
+        # Written first, as the next step uses them twice and would aggregate the batch again.
+        self.changed.write(rows, batch_id)
+        rows = self.changed.read(spark, batch_id)
         previous = self.target.read_before(spark, batch_id)
         kept = previous.join(rows.select("name"), previous["name"].eqNullSafe(rows["name"]),
                              "left_anti")
         self.target.write(kept.unionByName(rows), batch_id)
 
-    def start(self, spark: SparkSession, source: str, checkpoint: str,
-              files_per_batch: int = 1) -> StreamingQuery:
-        scores = (spark.readStream.schema(USER_SCORES)
-                  .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+    def start(self, spark: SparkSession, source: str, checkpoint: str) -> StreamingQuery:
+        scores = spark.readStream.schema(USER_SCORES).parquet(source)
         usable = F.col("score").isNotNull() & F.col("weight").isNotNull()
         sums = scores.groupBy("name").agg(
             F.sum(F.when(usable, F.col("score").cast("bigint") * F.col("weight"))

@@ -5,7 +5,8 @@ arrived before it, less the allowed delay. A (row, window) pair whose
 window already ended behind that watermark is dropped; the row may still
 count in its other, later window. Open window counts are the job's state;
 a window is emitted once, when the watermark passes its end, and leaves the
-state, so the state holds only the windows still open.
+state, so the state holds only the windows still open. All of a window's
+counts close together, so they can be ranked as they are emitted.
 
 Each micro-batch runs as a ``foreachBatch`` step that reads the state of
 the previous batch and writes its own, named by batch id, so a replayed
@@ -20,27 +21,37 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tempora.operators.lateness import max_time_before
+from tempora.operators.topn import top_n_per_group
 from tempora.operators.windows import assign_windows
 from tempora.sources.tables import WEB_EVENTS
-from tempora.streaming.state import VersionedTable, write_batch_output
+from tempora.streaming.state import VersionedTable, read_outputs, write_batch_output
 
 COUNTS = T.StructType([T.StructField("url", T.StringType()),
                        T.StructField("window_start", T.LongType()),
                        T.StructField("window_end", T.LongType()),
                        T.StructField("count", T.LongType())])
+RANK = T.StructType([T.StructField("rank", T.IntegerType())])
 MARK = T.StructType([T.StructField("max_ts", T.LongType())])
 
 
 class SlidingCountJob:
-    """Per-URL counts in ``size`` ms windows sliding by ``slide`` ms."""
+    """Per-URL counts in ``size`` ms windows sliding by ``slide`` ms; with
+    ``top``, only the ``top`` most viewed URLs of each window and their rank."""
 
     def __init__(self, base: str, size: int = 10_000, slide: int = 5_000,
-                 delay: int = 10_000):
+                 delay: int = 10_000, top: int | None = None):
         self.base, self.size, self.slide, self.delay = base.rstrip("/"), size, slide, delay
+        self.top = top
         self.state = VersionedTable(f"{self.base}/state/open", COUNTS)
         self.mark = VersionedTable(f"{self.base}/state/mark", MARK)
         self.output = f"{self.base}/output"
 
+    def _emit(self, closed: DataFrame, batch_id: int) -> None:
+        if self.top:
+            closed = top_n_per_group(closed, ["window_end"], [F.col("count").desc(), F.col("url").asc()],
+                                     self.top).withColumn("rank", F.col("rank").cast("int"))
+        write_batch_output(closed, self.output, batch_id)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # The batch feeds several actions and writes; read its source once.
         batch = batch.persist()
@@ -76,15 +87,12 @@ class SlidingCountJob:
             watermark = m1 - self.delay
             closed = merged.where(F.col("window_end") <= watermark)
             still_open = merged.where(F.col("window_end") > watermark)
-        write_batch_output(closed.select("url", "count", "window_start", "window_end"),
-                           self.output, batch_id)
+        self._emit(closed, batch_id)
         self.state.write(still_open, batch_id)
         self.mark.write(spark.createDataFrame([(m1,)], MARK), batch_id)
 
-    def start(self, spark: SparkSession, source: str, checkpoint: str,
-              files_per_batch: int = 1) -> StreamingQuery:
-        raw = (spark.readStream.schema(WEB_EVENTS)
-               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+    def start(self, spark: SparkSession, source: str, checkpoint: str) -> StreamingQuery:
+        raw = spark.readStream.schema(WEB_EVENTS).parquet(source)
         return (raw.writeStream.foreachBatch(self.process)
                 .option("checkpointLocation", checkpoint)
                 .trigger(availableNow=True).start())
@@ -94,11 +102,12 @@ class SlidingCountJob:
         last = self.state.latest_id(spark)
         if last >= 0:
             rest = self.state.read(spark, last)
-            write_batch_output(rest.select("url", "count", "window_start", "window_end"),
-                               self.output, last + 1)
+            self._emit(rest, last + 1)
             self.state.write(rest.where(F.lit(False)), last + 1)
             self.mark.write(self.mark.read(spark, last), last + 1)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.output).select("url", "count", "window_start",
-                                                      "window_end")
+        columns = ["url", "count", "window_start", "window_end"]
+        if self.top:
+            columns = ["window_end", "rank", "url", "count"]
+        return read_outputs(spark, self.output, T.StructType(COUNTS.fields + RANK.fields)).select(*columns)

@@ -1,4 +1,4 @@
-"""Streaming jobs replayed from files, stopped and restarted half way, end
+"""Streaming jobs replayed from files, restarted after every slice, end
 with the same table as the batch definition of their result."""
 
 import pytest
@@ -11,6 +11,7 @@ from tests.tables import write_tables
 CASES = [
     ("stream_web_events_ingest", routing.WEB_EVENTS_INGEST_SQL),
     ("stream_url_view_count", streams.STREAM_URL_VIEW_COUNT_SQL),
+    ("stream_top_urls_ranked", streams.STREAM_TOP_URLS_RANKED_SQL),
     ("stream_failure_alarms", logins.FAILURE_STREAK_ALARMS_SQL),
     ("stream_order_status", streams.STREAM_ORDER_STATUS_SQL),
     ("weighted_avg_upsert", scores.WEIGHTED_AVG_PER_NAME_SQL),
@@ -24,6 +25,25 @@ def test_stream_equals_batch(spark, name, sql):
     assert_same_rows(getattr(streams, name)(spark, data_dir), sql, data_dir)
 
 
+def test_streaks_of_a_busy_user_last_over_many_slices(spark, monkeypatch):
+    """One user has nearly all rows, cut into small buckets and five slices."""
+    kinds = ["fail"] * 7 + ["success", "fail", "logout", "fail", "fail"]
+    rows = [("nadia" if i % 9 else "omar", None, kinds[i % 12], i * 1000, i) for i in range(100)]
+    folder = write_tables(spark, {"login_events": rows})
+    monkeypatch.setattr(streams, "ROWS_PER_SLICE", 20)
+    spark.conf.set("tempora.prefix.rowsPerBucket", "10")
+    try:
+        got = streams.stream_failure_alarms(spark, folder)
+        assert_same_rows(got, logins.FAILURE_STREAK_ALARMS_SQL, folder)
+    finally:
+        spark.conf.unset("tempora.prefix.rowsPerBucket")
+
+
+@pytest.mark.parametrize("name", ["stream_url_view_count", "stream_failure_alarms", "stream_web_events_ingest"])
+def test_empty_tables_give_empty_results(spark, name):
+    assert getattr(streams, name)(spark, write_tables(spark, {})).count() == 0
+
+
 def test_topic_stream_equals_batch_decode(spark):
     data_dir = f"{data_root()}/odd"
     got = streams.stream_topic_ingest(spark, data_dir).drop("broker_time")
