@@ -21,9 +21,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group."""
-    extra = (similar.similar_documents(docs).where("component_id < doc_id").select("doc_id").distinct())
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate family: that with the smallest doc_id,
+    rows without one last. Equal rows count as one, so one of them is kept."""
+    rows = written(similar.similar_documents(docs).groupBy("family", "doc_id", "row_key").agg(
+        F.count("*").alias("copies")), "family-rows")
+    first = written(rows.groupBy("family").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "copies")).alias("first")).select("first.*"), "first-rows")
+    extra = rows.join(first, "row_key", "left_anti").select("row_key")
+    copied = first.where("copies > 1").select("row_key")
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    single = keyed.join(extra.union(copied), "row_key", "left_anti")
+    return single.union(keyed.join(copied, "row_key", "left_semi").dropDuplicates(["row_key"])).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -188,8 +188,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
-    """Per row: row_key, doc_id, n_shingles and component_id, the smallest doc_id
-    that it reaches over links of PERCENT or more similarity.
+    """Per row: row_key, doc_id, n_shingles, component_id, the smallest doc_id
+    that it reaches over links of PERCENT or more similarity, and family, which
+    tells components apart even where doc_ids repeat or are null.
 
     Texts that are null or hold no word have no shingles and stay alone. Equal
     rows share a component; a null doc_id is never the smallest."""
@@ -231,9 +232,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         "row_key", "doc_id", "n", F.when(F.col("n") > 0, label).alias("label"))
     smallest = labelled.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("smallest"))
     return labelled.join(smallest, "label", "left").select(
-        "row_key", "doc_id", F.col("n").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id"))
+        "row_key", "doc_id", F.col("n").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id"),
+        F.coalesce("label", "row_key").alias("family"))
 
 
 def similar_document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every document."""
-    return similar_documents(documents(spark, data_dir)).drop("row_key")
+    return similar_documents(documents(spark, data_dir)).drop("row_key", "family")
