@@ -47,7 +47,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that hold a passage of a benchmark item."""
     found = decontamination.contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(found.where("spans is not null").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    hit = found.where("spans is not null").select(F.col("doc_id").alias("hit_id"), "text_hash").distinct()
+    # An id may be missing, or stand for several texts.
+    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.xxhash64("text") == F.col("text_hash")),
+                     "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -28,3 +28,13 @@ def test_one_row_of_each_family_survives(spark):
     left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert found(left) == expected
     assert found(corpus_pipeline.cut_repeats(spark, left, "")) == expected
+
+
+def test_benchmark_text_goes_with_any_id(spark, tmp_path):
+    item = prose(20)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean, no_id = prose(40), prose(30)
+    rows = [(1, prose(10) + " " + item), (1, clean), (None, item + " " + prose(10)), (None, no_id), (2, None)]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], SCHEMA)
+    left = corpus_pipeline.drop_benchmark_text(spark, docs, str(tmp_path))
+    assert found(left) == sorted([(1, clean), (None, no_id), (2, None)], key=str)
