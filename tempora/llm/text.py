@@ -65,15 +65,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(batches: Iterator[pa.RecordBatch], column: str,
            size: int = 1 << 20, rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about `size` bytes of text, or one row,
-    and at most `rows` rows: the arrays made from a slice then stay small
-    whatever the batch size is."""
+    """Cut batches so that each holds about `size` bytes of text and at most
+    `rows` rows; a row of more than `size` bytes comes alone. The arrays made
+    from a slice then stay small whatever the batch size is."""
     for batch in batches:
         if not batch.num_rows:
             continue
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(lengths, dtype=np.int64) // size + np.arange(len(lengths)) // rows
-        cuts = np.flatnonzero(np.diff(part)) + 1
+        cuts = np.flatnonzero((np.diff(part) > 0) | (lengths[:-1] > size)) + 1
         for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
             yield batch.slice(a, b - a)
 

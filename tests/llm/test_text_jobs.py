@@ -68,6 +68,16 @@ def test_repeated_passages(docs, texts):
     assert sorted(found) == sorted(expected)
 
 
+def test_repeats_after_a_very_long_text(spark):
+    passage = prose(60)
+    long = np.random.default_rng(5).integers(97, 123, 17 << 20, dtype=np.uint8).tobytes().decode()
+    # The long text ends just after a full MB, so short rows follow it within the same MB.
+    rows = [(1, long), (2, "b" + passage), (3, "c" + passage), (4, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.n_removed for r in repeats.without_repeats(docs).collect()} == {
+        1: 0, 2: len(passage.encode()), 3: len(passage.encode()), 4: 0}
+
+
 def test_repeated_starts_of_a_periodic_text():
     text = np.frombuffer((b"abc" * 300) + b"\xff" + bytes(range(1, 250)) + b"\xff" + b"abc" * 70, np.uint8)
     raw = text.tobytes()
