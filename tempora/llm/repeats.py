@@ -5,6 +5,9 @@ it is dealt out by content first: each SPAN-byte string is filed under the
 32-byte gram with the smallest hash inside it, which is the same wherever the
 string occurs. Grams that occur once are done. For the others, each distinct
 surrounding text is kept once and the texts of one gram meet in one index.
+Where a gram has too many of them for that, as in a line that many documents
+share, its strings are filed again under a longer part of themselves, and in the
+end under the whole string, so equal strings still meet.
 
 The index is a Burrows-Wheeler transform kept as runs. Where two neighbours in
 suffix order are preceded by the same byte, their match is the tail of a longer
@@ -14,7 +17,7 @@ length at every other position: one less per byte."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,15 +35,24 @@ _CHUNK = 1 << 22
 _PLACE = np.uint64((1 << 24) - 1)
 #: Bytes of distinct text in one index; a gram's texts always share one.
 INDEX_BYTES = 1 << 20
+#: A gram with more distinct surroundings (of about 300 bytes each) is filed again.
+CROWD = 1 << 14
+#: How many neighbouring starts are then filed together, first and second time: they share all but as many bytes.
+_CELLS = (13, 1)
 _END = 0xFF  # never part of UTF-8
 
 CONTEXTS = "row_key long, start long, length int, gram long, context long"
 
 
-def contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+def contexts(data: np.ndarray, offsets: np.ndarray, crowded: Sequence[np.ndarray] = ()) -> tuple[np.ndarray, ...]:
     """(row, start, length, gram, context): the stretches of each row whose
     SPAN-byte strings are filed under the same gram. `context` hashes the
-    stretch, `start` counts from the row's first byte."""
+    stretch, `start` counts from the row's first byte.
+
+    With `crowded`, the grams to file again and then the parts to file again,
+    only what these are split into is returned. `gram` is then the hash of the
+    bytes that all strings of a cell share; cells are counted from the gram, so
+    equal strings lie in equal cells."""
     n = len(data)
     starts = flat_ranges(offsets[:-1], np.maximum(np.diff(offsets) - SPAN + 1, 0))
     if not len(starts):
@@ -58,26 +70,71 @@ def contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     row = np.searchsorted(offsets, starts, "right") - 1
     first = np.flatnonzero(np.concatenate([[True], (low[1:] != low[:-1]) | (row[1:] != row[:-1])]))
     a = starts[first]
-    b = starts[np.append(first[1:], len(starts)) - 1] + SPAN
-    return (row[first], a - offsets[row[first]], b - a, grams[(low[first] & _PLACE).astype(np.int64)].view(np.int64),
-            mix((total[b] - total[a]) * back[a]).view(np.int64))
+    b = starts[np.append(first[1:], len(starts)) - 1]
+    row, place = row[first], (low[first] & _PLACE).astype(np.int64)
+    gram = grams[place].view(np.int64)
+    for width, full in zip(_CELLS, crowded):
+        chosen = np.flatnonzero(np.isin(gram, full))
+        origin = place[chosen] - _WINDOW + 1  # the first start whose string still holds the gram
+        cell = (a[chosen] - origin) // width
+        count = (b[chosen] - origin) // width - cell + 1
+        of = np.repeat(np.arange(len(chosen)), count)
+        begin = origin[of] + flat_ranges(cell, count) * width
+        chosen = chosen[of]
+        row, place = row[chosen], place[chosen]
+        a, b = np.maximum(a[chosen], begin), np.minimum(b[chosen], begin + width - 1)
+        common = begin + width - 1
+        gram = mix((total[begin + SPAN] - total[common]) * back[common]).view(np.int64)
+    b = b + SPAN
+    return row, a - offsets[row], b - a, gram, mix((total[b] - total[a]) * back[a]).view(np.int64)
 
 
-def _file_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "text"):
-        keys = part.column("row_key").to_numpy()
-        data, offsets = text_bytes(part.column("text"))
-        # A very long text comes alone, and goes through in overlapping chunks.
-        for base in range(0, max(len(data), 1), _CHUNK) if len(part) == 1 else (0,):
-            if len(part) == 1:
-                chunk = data[base:base + _CHUNK + SPAN - 1]
-                found = contexts(chunk, np.array([0, len(chunk)]))
-            else:
-                found = contexts(data, offsets)
-            row, start, length, gram, context = found
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[row]), pa.array(start + base), pa.array(length.astype(np.int32)),
-                 pa.array(gram), pa.array(context)], ["row_key", "start", "length", "gram", "context"])
+def _filed(docs: DataFrame, crowded: list[np.ndarray]) -> DataFrame:
+    """The contexts of every row."""
+    sent = docs.sparkSession.sparkContext.broadcast(crowded)
+
+    def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            keys = part.column("row_key").to_numpy()
+            data, offsets = text_bytes(part.column("text"))
+            # A very long text comes alone, and goes through in overlapping chunks.
+            for base in range(0, max(len(data), 1), _CHUNK) if len(part) == 1 else (0,):
+                if len(part) == 1:
+                    chunk = data[base:base + _CHUNK + SPAN - 1]
+                    found = contexts(chunk, np.array([0, len(chunk)]), sent.value)
+                else:
+                    found = contexts(data, offsets, sent.value)
+                row, start, length, gram, context = found
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[row]), pa.array(start + base), pa.array(length.astype(np.int32)),
+                     pa.array(gram), pa.array(context)], ["row_key", "start", "length", "gram", "context"])
+
+    return docs.select("row_key", "text").mapInArrow(filed, CONTEXTS)
+
+
+def shared_contexts(docs: DataFrame) -> DataFrame:
+    """The contexts whose gram occurs more than once, none with more than CROWD
+    distinct ones."""
+    crowded: list[np.ndarray] = []
+    done = None
+    while True:
+        filed = _filed(docs, crowded)
+        # Written, so that the join meets two plain exchanges and can split a common gram.
+        twice = written(filed.groupBy("gram").count().where("count > 1"), "repeated-grams")
+        shared = written(filed.join(twice.select("gram"), "gram", "left_semi"), "shared-contexts")
+        full = []
+        often = twice.where(F.col("count") > CROWD).select("gram")
+        if len(crowded) < len(_CELLS) and often.limit(1).count():
+            full = (shared.join(often, "gram", "left_semi").select("gram", "context").distinct()
+                    .groupBy("gram").count().where(F.col("count") > CROWD).select("gram").toArrow()
+                    .column("gram").to_numpy())
+        if len(full):
+            grams = docs.sparkSession.createDataFrame(pa.table({"gram": full}))
+            shared = shared.join(F.broadcast(grams), "gram", "left_anti").select(shared.columns)
+        done = shared if done is None else done.union(shared)
+        if not len(full):
+            return done
+        crowded = [*crowded, np.sort(full)]
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -200,10 +257,7 @@ def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """`docs` with columns row_key and text: row_key and `spans`, the ranges of
     start positions whose SPAN bytes occur elsewhere. Rows without are left out."""
-    filed = docs.select("row_key", "text").mapInArrow(_file_contexts, CONTEXTS)
-    # Written, so that the join meets two plain exchanges and can split a common gram.
-    twice = written(filed.groupBy("gram").count().where("count > 1").select("gram"), "repeated-grams")
-    shared = written(filed.join(twice, "gram", "left_semi"), "shared-contexts")
+    shared = shared_contexts(docs)
     distinct = shared.groupBy("gram", "context").agg(
         F.count("*").alias("copies"), F.min(F.struct("row_key", "start", "length")).alias("at"))
     chosen = distinct.groupBy("at.row_key").agg(F.collect_list(

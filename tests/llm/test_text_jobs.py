@@ -78,6 +78,23 @@ def test_repeats_after_a_very_long_text(spark):
         1: 0, 2: len(passage.encode()), 3: len(passage.encode()), 4: 0}
 
 
+def test_a_line_in_many_documents_is_spread_over_indexes(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", 8)
+    line, passage = prose(25)[:120], prose(60)[:230]
+    rows = [prose(50) + line + prose(50) for _ in range(40)] + [prose(50) + passage + prose(50) for _ in range(40)]
+    rows += [rows[0][150:] + "x", "y" + rows[1][:-150], rows[2], "ab" * 300 + line + "ab" * 300]
+    raw = [t.encode() for t in rows]
+    counts = Counter(b[i:i + 200] for b in raw for i in range(len(b) - 199))
+    expected = {}
+    for i, b in enumerate(raw):
+        gone = {j for k in range(len(b) - 199) if counts[b[k:k + 200]] > 1 for j in range(k, k + 200)}
+        expected[i] = bytes(c for k, c in enumerate(b) if k not in gone)
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert {r.doc_id: bytes(r.kept) for r in repeats.without_repeats(docs).collect()} == expected
+    shared = repeats.shared_contexts(docs.withColumn("row_key", F.col("doc_id")))
+    assert shared.groupBy("gram").agg(F.count_distinct("context").alias("n")).agg(F.max("n")).first()[0] <= 8
+
+
 def test_repeated_starts_of_a_periodic_text():
     text = np.frombuffer((b"abc" * 300) + b"\xff" + bytes(range(1, 250)) + b"\xff" + b"abc" * 70, np.uint8)
     raw = text.tobytes()
