@@ -9,7 +9,7 @@ log with one ``explode``, so the log is built in parallel, not row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,3 +28,25 @@ def value_changelog(states: DataFrame, first: str, before: str, after: str,
             .select("*", F.col("__c.step").alias("step"), F.col("__c.op").alias("op"),
                     F.col("__c.v").alias(out))
             .drop("__c", first, before, after))
+
+
+def outer_join_log(left: DataFrame, right: DataFrame, key: str, left_seq: str, right_seq: str) -> DataFrame:
+    """The log that keeps the full outer join of two tables on ``key`` current
+    while their rows arrive one by one, in the order of ``left_seq`` and
+    ``right_seq`` (never equal). ``-D`` removes a row of the join, ``+I`` adds one;
+    ``cause_seq`` is the row that caused it and ``change_no`` numbers its changes.
+
+    A pair appears with the later of its two rows. A row without partner appears
+    when it arrives, unless a partner is there, and goes when the first one comes.
+    So each row only looks at the pairs it is in and at its key's first rows."""
+    pairs = left.join(right, key).withColumn("cause_seq", F.greatest(left_seq, right_seq)).withColumn("op", F.lit("+I"))
+    log = pairs
+    for rows, seq, others, other_seq in ((left, left_seq, right, right_seq), (right, right_seq, left, left_seq)):
+        first = others.groupBy(key).agg(F.min(other_seq).alias("__first"))
+        alone = rows.join(first, key, "left").where(F.col("__first").isNull() | (F.col("__first") > F.col(seq)))
+        steps = F.array(F.struct(F.lit("+I").alias("op"), F.col(seq).alias("cause_seq")),
+                        F.struct(F.lit("-D").alias("op"), F.col("__first").alias("cause_seq")))
+        single = alone.select(*rows.columns, F.explode(steps).alias("__s")).select(*rows.columns, "__s.*")
+        log = log.unionByName(single.where("cause_seq is not null"), allowMissingColumns=True)
+    order = Window.partitionBy("cause_seq").orderBy(F.col("op") == "+I", left_seq, right_seq)
+    return log.withColumn("change_no", (F.row_number().over(order) - 1).cast("int"))

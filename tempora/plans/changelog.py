@@ -1,4 +1,5 @@
-"""Updating top-2 of the longest URLs emitted as a changelog."""
+"""Updating results emitted as changelogs: the top-2 of the longest URLs, and
+orders joined with their payments."""
 
 from __future__ import annotations
 
@@ -6,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.strings import code_points
+from tempora.operators.changelog import outer_join_log
 from tempora.operators.prefix import prefix_aggregate
 from tempora.session import workspace
-from tempora.sources.sinks import append_table
+from tempora.sources.sinks import append_table, stored
 from tempora.sources.tables import read_table
 
 
@@ -77,3 +79,32 @@ def top2_longest_changelog(spark: SparkSession, sf_dir: str) -> DataFrame:
     sink = workspace(spark, "top2_longest_changelog")
     append_table(top2_longest_log(read_table(spark, sf_dir, "web_events")), sink)
     return spark.read.parquet(sink)
+
+
+def latest_top2(log: DataFrame, clicks: DataFrame) -> DataFrame:
+    """The list that replaying ``log`` leaves: the newest entry of each rank, with
+    the user and URL of its click."""
+    newest = log.where(F.col("op") != "-U").groupBy(F.col("rank").alias("row_num")).agg(
+        F.max_by(F.struct("id", F.col("entry_seq").alias("seq"), "url_length"), F.struct("cause_seq", "change_no")).alias("e"))
+    entries = newest.select("row_num", "e.*")
+    return entries.join(clicks.select("seq", "user", "url").dropDuplicates(["seq"]), "seq").select(
+        "row_num", "id", "seq", "user", "url", "url_length")
+
+
+def top2_longest_urls(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """The two clicks with the longest URL, kept current as a changelog in
+    ``target``; returns the list that the log leaves."""
+    clicks = read_table(spark, sf_dir, "web_events")
+    return latest_top2(stored(top2_longest_log(clicks), target or workspace(spark, "top2_longest_urls")), clicks)
+
+
+def order_payment_changelog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The full outer join of created orders and payments, kept current as order
+    events arrive. Appends the changes to a sink table and returns them."""
+    events = read_table(spark, sf_dir, "order_events")
+    creates, pays = (events.where(F.col("eventType") == kind).select(
+        "orderId", F.col("seq").alias(f"{kind}_seq"), F.col("timestamp").alias(f"{kind}_ts")) for kind in ("create", "pay"))
+    log = outer_join_log(creates, pays, "orderId", "create_seq", "pay_seq")
+    sink = workspace(spark, "order_payment_changelog")
+    append_table(log.select("cause_seq", "change_no", "op", "orderId", "create_seq", "create_ts", "pay_seq", "pay_ts"), sink)
+    return spark.read.parquet(sink)

@@ -54,14 +54,18 @@ GROUP BY url, ws
 """
 
 
-def url_view_count_tumbling(spark: SparkSession, sf_dir: str,
-                            target: str | None = None) -> DataFrame:
-    """Views per URL in 10 s tumbling windows, written like the sliding ones."""
+def tumbling_view_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Views per URL in 10 s tumbling windows."""
     counts = window_aggregate(_views(spark, sf_dir).select("url", "timestamp"),
                               "timestamp", 10_000, [F.count(F.lit(1)).alias("count")],
                               keys=["url"])
-    return stored(counts.select("url", "count", "window_start", "window_end"),
-                  target or workspace(spark, "url_view_count_tumbling"))
+    return counts.select("url", "count", "window_start", "window_end")
+
+
+def url_view_count_tumbling(spark: SparkSession, sf_dir: str,
+                            target: str | None = None) -> DataFrame:
+    """Views per URL in 10 s tumbling windows, written like the sliding ones."""
+    return stored(tumbling_view_counts(spark, sf_dir), target or workspace(spark, "url_view_count_tumbling"))
 
 
 URL_VIEW_COUNT_TUMBLING_SQL = """

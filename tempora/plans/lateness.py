@@ -24,19 +24,23 @@ def _timed_clicks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # --- watermark audit --------------------------------------------------------
 
-def watermark_audit(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+def audited_clicks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every click: the ascending watermark it met and whether it was
-    late (``timestamp <= watermark``). The audit table is written to ``target``
-    (a new folder of the workspace if there is none)."""
+    late (``timestamp <= watermark``)."""
     rows = read_table(spark, sf_dir, "web_events").select("id", "seq", "timestamp")
     marked = max_time_before(rows)
     wm = F.col("max_before") - F.lit(1)
-    audit = marked.select(
+    return marked.select(
         "id", "seq", "timestamp", wm.alias("watermark"),
         F.when(F.col("timestamp").isNull(), F.lit(None).cast("boolean"))
         .when(F.col("max_before").isNull(), F.lit(False))
         .otherwise(F.col("timestamp") <= wm).alias("is_late"))
-    return stored(audit, target or workspace(spark, "watermark_audit"))
+
+
+def watermark_audit(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """The audit of :func:`audited_clicks`, written to ``target`` (a new folder of
+    the workspace if there is none)."""
+    return stored(audited_clicks(spark, sf_dir), target or workspace(spark, "watermark_audit"))
 
 
 WATERMARK_AUDIT_SQL = """

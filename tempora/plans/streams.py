@@ -10,16 +10,24 @@ job stopped.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tempora.functions.avro import avro_decode
 from tempora.session import workspace
 from tempora.sources.tables import read_table
 from tempora.streaming.alarms import StreakAlarmJob
+from tempora.sources.topic import CLICK_TOPIC_WIDE, TopicSink
 from tempora.streaming.arrivals import arrival_source, arriving
+from tempora.streaming.batches import CountBatchJob
+from tempora.streaming.correlate import OrdersAndClicks, OrderViewJoinJob, ViewOrderGroupJob
 from tempora.streaming.ingest import ClickIngestJob
 from tempora.streaming.orders import OrderStatusJob
+from tempora.streaming.publish import ClickPublishJob
+from tempora.streaming.revisions import EarlyCountJob, LateRevisionJob
 from tempora.streaming.rules import RuleMatchJob
 from tempora.streaming.topic import TopicIngestJob
 from tempora.streaming.upsert import WeightedAvgUpsertJob
@@ -162,3 +170,115 @@ def stream_rule_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     job.finish(spark)
     return job.result(spark)
 
+
+def _replay_both(spark: SparkSession, sf_dir: str, base: str, job: OrdersAndClicks) -> None:
+    """Run the job once after each slice of orders and clicks that arrives."""
+    orders, clicks = (read_table(spark, sf_dir, t) for t in ("order_events", "web_events"))
+    slices = _slices(clicks)
+    for _ in zip_longest(arriving(orders, "seq", f"{base}/orders_in", slices),
+                         arriving(clicks, "seq", f"{base}/clicks_in", slices)):
+        job.start(spark, arrival_source(f"{base}/orders_in"), arrival_source(f"{base}/clicks_in"),
+                  f"{base}/ckpt").awaitTermination()
+
+
+def stream_order_view_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Created orders with the same user's clicks within 30 s, both live; rows
+    more than 10 s behind their stream are left out."""
+    base = workspace(spark, "stream_order_view_join")
+    job = OrderViewJoinJob(f"{base}/job")
+    _replay_both(spark, sf_dir, base, job)
+    return job.result(spark)
+
+
+_ARRIVED = """SELECT *, max(timestamp) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m"""
+
+STREAM_ORDER_VIEW_JOIN_SQL = f"""
+WITH o AS ({_ARRIVED} FROM order_events), v AS ({_ARRIVED} FROM web_events)
+SELECT o.orderId, o.userId, o.seq AS order_seq, o.timestamp AS order_time,
+       v.id AS view_id, v.seq AS view_seq, v.url, v.timestamp AS view_time
+FROM o JOIN v ON o.userId = v."user" AND v.timestamp BETWEEN o.timestamp - 30000 AND o.timestamp + 30000
+WHERE o.eventType = 'create' AND (o.m IS NULL OR o.timestamp >= o.m - 10000)
+  AND (v.m IS NULL OR v.timestamp >= v.m - 10000)
+"""
+
+
+def stream_view_order_cogroup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Click and order times of each user in 5 s windows, both streams live."""
+    base = workspace(spark, "stream_view_order_cogroup")
+    job = ViewOrderGroupJob(f"{base}/job")
+    _replay_both(spark, sf_dir, base, job)
+    job.finish(spark)
+    return job.result(spark)
+
+
+STREAM_VIEW_ORDER_COGROUP_SQL = f"""
+WITH r AS (
+  SELECT "user", timestamp AS t, timestamp // 5000 * 5000 AS ws, m, true AS is_view FROM ({_ARRIVED} FROM web_events)
+  UNION ALL
+  SELECT userId, timestamp, timestamp // 5000 * 5000, m, false FROM ({_ARRIVED} FROM order_events))
+SELECT "user", ws AS window_start, ws + 5000 AS window_end,
+       coalesce(list(t ORDER BY t) FILTER (is_view), []) AS view_times,
+       coalesce(list(t ORDER BY t) FILTER (NOT is_view), []) AS order_times
+FROM r WHERE "user" IS NOT NULL AND t IS NOT NULL AND (m IS NULL OR ws + 5000 > m - 10000)
+GROUP BY "user", ws
+"""
+
+
+def stream_late_data_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Views per URL in 20 s windows on the live stream (10 s delay), issued again
+    for each click that comes up to 20 s too late."""
+    base = workspace(spark, "stream_late_data_revisions")
+    job = LateRevisionJob(f"{base}/job")
+    _replay(spark, read_table(spark, sf_dir, "web_events"), "seq", f"{base}/in",
+            lambda src: [job.start(spark, src, f"{base}/ckpt")])
+    job.finish(spark)
+    return job.result(spark)
+
+
+def stream_early_window_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Views per URL in 20 s windows on the live stream (10 s delay), reported
+    every 5 s of event time and at the end."""
+    base = workspace(spark, "stream_early_window_counts")
+    job = EarlyCountJob(f"{base}/job")
+    _replay(spark, read_table(spark, sf_dir, "web_events"), "seq", f"{base}/in",
+            lambda src: [job.start(spark, src, f"{base}/ckpt")])
+    job.finish(spark)
+    return job.result(spark)
+
+
+STREAM_EARLY_WINDOW_COUNTS_SQL = f"""
+WITH r AS (SELECT url, timestamp AS t, timestamp // 20000 * 20000 AS ws, m - 10000 AS w
+           FROM ({_ARRIVED} FROM web_events) WHERE timestamp IS NOT NULL AND url IS NOT NULL),
+f AS (SELECT *, ws + i * 5000 AS fire_time, i = 4 AS is_final FROM r, range(5) AS firings(i))
+SELECT url, ws AS window_start, ws + 20000 AS window_end, fire_time, count(*) AS count, is_final
+FROM f WHERE CASE WHEN is_final THEN w IS NULL OR w < fire_time ELSE t <= fire_time AND (w IS NULL OR w <= fire_time) END
+GROUP BY url, ws, fire_time, is_final
+"""
+
+
+def count_batched_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score rows written in batches of six; an unfinished batch waits for the
+    rows that come after the restart."""
+    base = workspace(spark, "count_batched_scores")
+    job = CountBatchJob(f"{base}/job")
+    _replay(spark, read_table(spark, sf_dir, "user_scores"), "seq", f"{base}/in",
+            lambda src: [job.start(spark, src, f"{base}/ckpt")])
+    return job.result(spark)
+
+
+def stream_click_publish(spark: SparkSession, sf_dir: str, topic: str = "events", servers: str | None = None,
+                         fmt: str = "parquet") -> DataFrame:
+    """Every click of the live stream published once, as an Avro message. With the
+    format ``kafka`` messages go to ``servers`` and are read back from there."""
+    base = workspace(spark, "stream_click_publish")
+    sink = TopicSink(topic, fmt, servers, f"{base}/topic")
+    job = ClickPublishJob(f"{base}/job", sink)
+    _replay(spark, read_table(spark, sf_dir, "web_events"), "seq", f"{base}/in",
+            lambda src: job.start(spark, src, f"{base}/ckpt"))
+    if fmt == "kafka":
+        table = replace(CLICK_TOPIC_WIDE, topic=topic, options={"kafka.bootstrap.servers": servers})
+        messages = table.read(spark)
+    else:
+        messages = spark.read.format(fmt).load(sink.path)
+    messages = messages.select("topic", "value").distinct()
+    return messages.select(avro_decode(F.col("value"), CLICK_TOPIC_WIDE.fields)["id"].alias("id"), "topic", "value")

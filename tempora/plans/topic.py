@@ -7,22 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.session import workspace
-from tempora.sources.sinks import append_table
+from tempora.sources.sinks import append_table, stored
 from tempora.sources.tables import read_table
 from tempora.sources.topic import CLICK_TOPIC, CLICK_TOPIC_WIDE, Decoded
 
 _OUT = ["partition", "offset", "id", "user", "url", "ts_int"]
 
 
-def decode_click_topic(spark: SparkSession, sf_dir: str) -> Decoded:
+def decode_click_topic(spark: SparkSession, sf_dir: str, store: str | None = None) -> Decoded:
     """The recorded click topic decoded by the declared table; messages
     that do not decode are returned apart as the quarantine."""
-    return CLICK_TOPIC.decode(read_table(spark, sf_dir, "topic_records"))
+    return CLICK_TOPIC.decode(read_table(spark, sf_dir, "topic_records"), store)
 
 
-def topic_click_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One row per decodable message: partition, offset and the fields."""
-    return decode_click_topic(spark, sf_dir).rows.select(*_OUT)
+def topic_click_scan(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """One row per decodable message: partition, offset and the fields. The
+    others go unchanged to ``target/quarantine``."""
+    target = target or workspace(spark, "topic_click_scan")
+    decoded = decode_click_topic(spark, sf_dir, f"{target}/decoded")
+    stored(decoded.quarantine, f"{target}/quarantine")
+    return decoded.rows.select(*_OUT)
 
 
 def user_filter_query(spark: SparkSession, sf_dir: str, user: str = "qorvex-probe") -> DataFrame:
@@ -38,7 +42,7 @@ def user_filter_expressions(spark: SparkSession, sf_dir: str,
                             user: str = "qorvex-probe") -> DataFrame:
     """The same selection as :func:`user_filter_query`, written with column
     expressions."""
-    rows = topic_click_scan(spark, sf_dir)
+    rows = decode_click_topic(spark, sf_dir).rows
     return rows.where(F.col("user") == F.lit(user)).select(*_OUT)
 
 

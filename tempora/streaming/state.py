@@ -12,8 +12,11 @@ continues from the right version.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tempora.operators.lateness import max_time_before
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -31,12 +34,26 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def drop_dir(spark: SparkSession, path: str) -> None:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def column_names(schema: str) -> list[str]:
+    """The columns of a flat schema written as `name type, ...`."""
+    return [column.split()[0] for column in schema.split(", ")]
+
+
 class VersionedTable:
-    """A table rewritten once per micro-batch, one folder per batch id."""
+    """A table rewritten once per micro-batch, one folder per batch id.
+
+    A retried batch needs the version before its own. Older versions go, as far
+    as this object wrote them."""
 
-    def __init__(self, base: str, schema: T.StructType):
+    def __init__(self, base: str, schema: T.StructType | str):
         self.base = base.rstrip("/")
         self.schema = schema
+        self._written: set[int] = set()
 
     def path(self, batch_id: int) -> str:
         return f"{self.base}/v={batch_id:012d}"
@@ -57,6 +74,34 @@ class VersionedTable:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.path(batch_id))
+        for old in [v for v in self._written if v < batch_id - 1]:
+            drop_dir(df.sparkSession, self.path(old))
+            self._written.remove(old)
+        self._written.add(batch_id)
+
+
+class ArrivalMark:
+    """The greatest event time that a stream has brought so far."""
+
+    def __init__(self, base: str):
+        self.table = VersionedTable(base, "max_ts bigint")
+
+    def before(self, spark: SparkSession, batch_id: int) -> int | None:
+        row = self.table.read_before(spark, batch_id).first()
+        return row["max_ts"] if row else None
+
+    def advance(self, batch: DataFrame, before: int | None, batch_id: int) -> int | None:
+        """Add the batch's event times, and return the new mark."""
+        latest = batch.agg(F.max("timestamp")).first()[0]
+        now = max((t for t in (before, latest) if t is not None), default=None)
+        self.table.write(batch.sparkSession.createDataFrame([(now,)], self.table.schema), batch_id)
+        return now
+
+
+def met_on_arrival(batch: DataFrame, before: int | None) -> DataFrame:
+    """Add `max_before`: the greatest event time that came before each row, in
+    this batch or an earlier one (null for the first)."""
+    return max_time_before(batch).withColumn("max_before", F.greatest("max_before", F.lit(before).cast("bigint")))
 
 
 def write_batch_output(df: DataFrame, base: str, batch_id: int) -> None:
@@ -65,7 +110,7 @@ def write_batch_output(df: DataFrame, base: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{base}/batch={batch_id:012d}")
 
 
-def read_outputs(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
+def read_outputs(spark: SparkSession, base: str, schema: T.StructType | str) -> DataFrame:
     if not list_dirs(spark, base):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(base)

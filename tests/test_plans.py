@@ -22,7 +22,7 @@ def test_frames_and_watermarks_avoid_one_partition(spark):
     d = f"{data_root()}/sf0.001"
     spark.conf.set("tempora.prefix.rowsPerBucket", "100")
     try:
-        for df in (clicks.over_row_frame_sum(spark, d), lateness.watermark_audit(spark, d),
+        for df in (clicks.over_row_frame_sum(spark, d), lateness.audited_clicks(spark, d),
                    scores.count_batched_sink(spark, d)):
             assert "hashpartitioning(__pa_b" in plan(df)
     finally:
@@ -31,7 +31,7 @@ def test_frames_and_watermarks_avoid_one_partition(spark):
 
 def test_scan_prunes_columns_and_pushes_filters(spark):
     d = f"{data_root()}/sf0.001"
-    text = plan(clicks.url_view_count_tumbling(spark, d))
+    text = plan(clicks.tumbling_view_counts(spark, d))
     assert "ReadSchema: struct<url:string,timestamp:bigint>" in text
     assert "IsNotNull(timestamp)" in text and "IsNotNull(url)" in text
 

@@ -3,7 +3,7 @@ with the same table as the batch definition of their result."""
 
 import pytest
 
-from tempora.plans import actions, logins, routing, scores, streams, topic
+from tempora.plans import actions, lateness, logins, routing, scores, streams, topic
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 from tests.tables import write_tables
@@ -16,6 +16,11 @@ CASES = [
     ("stream_order_status", streams.STREAM_ORDER_STATUS_SQL),
     ("weighted_avg_upsert", scores.WEIGHTED_AVG_PER_NAME_SQL),
     ("stream_rule_matches", actions.ACTION_RULE_MATCHES_SQL),
+    ("stream_order_view_join", streams.STREAM_ORDER_VIEW_JOIN_SQL),
+    ("stream_view_order_cogroup", streams.STREAM_VIEW_ORDER_COGROUP_SQL),
+    ("stream_late_data_revisions", lateness.LATE_DATA_REVISIONS_SQL),
+    ("count_batched_scores", scores.COUNT_BATCHED_SINK_SQL),
+    ("stream_early_window_counts", streams.STREAM_EARLY_WINDOW_COUNTS_SQL),
 ]
 
 
