@@ -130,7 +130,7 @@ class Buckets:
     def search(self, asked: DataFrame, where: Column, k: int, parts: int) -> DataFrame:
         """(anchor_id, slot, id, score): for each range `lows` to `highs` of an
         anchor the first k rows of every bucket that `where` admits."""
-        part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("part")
+        part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("part")
         buckets = self.list.select("bucket", F.col("label").alias("bucket_label"), "longest", "first")
         opened = (asked.select("*", part, F.explode(F.sequence(F.lit(1), F.lit(max(self.count, 1)))).alias("bucket"))
                   .join(buckets, "bucket").where(where & (F.col("length") * F.col("longest") * (1 + _MARGIN) >= F.array_min("lows")))

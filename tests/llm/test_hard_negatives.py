@@ -38,8 +38,12 @@ def test_equal_to_scoring_every_pair(spark, monkeypatch, bits, at_once, spread):
     rows += [(120 + i, *rows[i][1:]) for i in range(12)]  # equal vectors under other ids
     rows += [(150, 0, [0.0] * 6, ""), (153, None, [1.0] * 6, ""), (156, 1, None, ""), (159, 1, [1.0, None, 1.0, 1.0, 1.0, 1.0], ""),
              (162, 1, [float("nan")] * 6, ""), (165, 1, [float("-inf")] * 6, ""), (168, 7, [1.0] * 6, "")]
-    found = job.hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 3 == 0)
-    assert sorted(map(tuple, found.collect())) == expected(rows)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # buckets must meet their anchors in every partition
+    try:
+        found = job.hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 3 == 0)
+        assert sorted(map(tuple, found.collect())) == expected(rows)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
 def test_ranges_leave_out_most_of_a_bucket():
