@@ -15,9 +15,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tempora.llm.text import NOT_WORD, distinct, mix, slices, text_bytes, words
 
@@ -117,13 +119,19 @@ def fingerprints(docs: DataFrame, names: dict[str, str], band: np.ndarray) -> Da
     return docs.select(*[f.name for f in others], *names).mapInArrow(described, schema)
 
 
-def likeness(a: str, b: str) -> Column:
+def _agreement(a: str, b: str) -> float:
+    if a == b or not a or not b:
+        return float(a == b)
+    one, two = a.split(" "), b.split(" ")
+    level = max(one[0], two[0])
+    left, right = ({e for e in entries[1:] if e[0] >= level} for entries in (one, two))
+    slots = {e[:2] for e in left | right}
+    return len(left & right) / len(slots) if slots else 0.0
+
+
+@F.pandas_udf(DoubleType())
+def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """How much two fingerprints agree, from 0 to 1: of the lexicons that leave
     something of either text, the share with equal hashes. Densities that only one
     of the two describes do not count. Equal fingerprints are 1, empty ones too."""
-    one, two = F.split(a, " "), F.split(b, " ")
-    level = F.greatest(one[0], two[0])
-    left, right = (F.filter(F.slice(x, 2, 10_000), lambda e: F.substring(e, 1, 1) >= level) for x in (one, two))
-    slots = F.size(F.array_union(*[F.transform(x, lambda e: F.substring(e, 1, 2)) for x in (left, right)]))
-    return F.when(F.col(a) == F.col(b), 1.0).when((F.col(a) == "") | (F.col(b) == "") | (slots == 0), 0.0).otherwise(
-        F.size(F.array_intersect(left, right)) / slots)
+    return pd.Series([_agreement(x, y) for x, y in zip(a, b)], dtype=float)
