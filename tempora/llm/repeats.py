@@ -37,6 +37,8 @@ _PLACE = np.uint64((1 << 24) - 1)
 INDEX_BYTES = 1 << 20
 #: A gram with more distinct surroundings (of about 300 bytes each) is filed again.
 CROWD = 1 << 14
+#: Keys of 8 bytes that are sent to every executor at most; beyond, texts are shuffled.
+BROADCAST_ROWS = 1_000_000
 #: How many neighbouring starts are then filed together, first and second time: they share all but as many bytes.
 _CELLS = (13, 1)
 _END = 0xFF  # never part of UTF-8
@@ -307,7 +309,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 [*(part.column(c) for c in names), kept.cast(pa.binary()),
                  *(pa.array(np.diff(x)) for x in (offsets, *counts))], schema.names)
 
-    return keyed.join(spans, "row_key", "left").select(*names, "spans").mapInArrow(cut, schema)
+    # Most texts hold no repeat and need no shuffle to learn it.
+    spans = written(spans, "repeat-spans")
+    holders = spans.select("row_key")
+    if holders.count() <= BROADCAST_ROWS:
+        holders = F.broadcast(holders)
+        whole = keyed.join(holders, "row_key", "left_anti").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+        keyed = keyed.join(holders, "row_key", "left_semi").join(spans, "row_key").unionByName(whole)
+    else:
+        keyed = keyed.join(spans, "row_key", "left")
+    return keyed.select(*names, "spans").mapInArrow(cut, schema)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,23 @@
 
 Shingles have one order for the whole corpus, common ones last. Two sets that
 overlap enough share a shingle among their first few, the prefix. Documents
-with the same prefix and size form a group, and only groups are matched. Every
-group is first compared with the smallest group under each of its prefix
-shingles, which joins large families at once; pairs already joined need no
-comparison, and all others that share a prefix shingle are then expanded to
-their sets and verified."""
+with the same prefix and size form a group, and only groups are matched.
+
+Large families are joined first, in rounds. In each, one group stands for every
+prefix shingle, another one each time, and all others under it are compared with
+that group alone, so a round's work grows with the rows and not with the pairs.
+When a round joins hardly anything, whatever shares a prefix shingle and is
+still apart is expanded to its sets and verified."""
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.llm.components import components
@@ -25,12 +29,17 @@ SHINGLE = 5
 PERCENT = 75
 _HASH_BITS = 48
 _HASH = np.uint64((1 << _HASH_BITS) - 1)
-_HEAT_SLOTS = 1 << 22
+_HEAT_SLOTS = 1 << 24
+_HEAT_CHUNK = 1 << 18
 _BITMAP = 1024
 #: Prefixes are longer by a COMMON-th of the set, so that similar sets share more than that many shingles in them.
 COMMON = 20
 #: Rows of two numbers that are sent to every executor at most; beyond, texts are shuffled.
 BROADCAST_ROWS = 1_000_000
+#: Rounds that join families end when fewer than one in FEW_LINKS sets finds a match.
+FEW_LINKS = 100
+#: Different groups that may stand for a family in one round.
+HEADS = 16
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,22 +65,37 @@ def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shingle_heat(docs: DataFrame) -> np.ndarray:
-    """For the hash slots that are busy in any part of the corpus, the binary
-    order of magnitude of how often their shingles occur; else 0. It only sets the shingle order: the
-    result is the same for any order, but rare shingles make few candidates."""
+    """Per hash slot, the binary order of magnitude of how often its shingles
+    occur in the corpus, 0 for slots that are not busier than most. It only sets
+    the shingle order: the result is the same for any order, but rare shingles
+    make few candidates."""
 
-    def busy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_HEAT_SLOTS, np.int64)
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_HEAT_SLOTS, np.uint16)
         for part in slices(batches, "text", rows=1 << 15):
-            total += np.bincount((shingles(part.column("text"))[0] % np.uint64(_HEAT_SLOTS)).astype(np.int64),
-                                 minlength=_HEAT_SLOTS)
-        slot = np.flatnonzero(total > max(4 * total.mean(), total.sum() / (1 << 19), 8))
-        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total[slot])], ["slot", "n"])
-
-    rows = docs.select("text").mapInArrow(busy, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    heat = np.zeros(_HEAT_SLOTS, np.uint8)
-    heat[rows.column("slot").to_numpy()] = np.log2(rows.column("n").to_numpy()).astype(np.uint8) + 1
-    return heat
+            slot, n = np.unique(shingles(part.column("text"))[0] % np.uint64(_HEAT_SLOTS), return_counts=True)
+            slot = slot.astype(np.int64)
+            total[slot] = np.minimum(total[slot] + n, 65535)
+        if total.any():
+            chunks = total.reshape(-1, _HEAT_CHUNK)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(chunks))), pa.array([zlib.compress(c.tobytes(), 1) for c in chunks])],
+                                             ["chunk", "counts"])
+
+    def summed(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in rows:
+            for chunk, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts").to_pylist()):
+                total[chunk] = total.get(chunk, 0) + np.frombuffer(zlib.decompress(counts), np.uint16).astype(np.int64)
+        for chunk, n in total.items():
+            level = np.where(n > max(4 * n.mean(), 8), np.log2(np.maximum(n, 1)) + 1, 0).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([level.tobytes()])], ["chunk", "levels"])
+
+    rows = (docs.select("text").mapInArrow(counted, "chunk long, counts binary").repartition("chunk")
+            .mapInArrow(summed, "chunk long, levels binary").toArrow())
+    heat = np.zeros((_HEAT_SLOTS // _HEAT_CHUNK, _HEAT_CHUNK), np.uint8)
+    for chunk, levels in zip(rows["chunk"].to_pylist(), rows["levels"].to_pylist()):
+        heat[chunk] = np.frombuffer(levels, np.uint8)
+    return heat.ravel()
 
 
 def _prefixes(hashes: np.ndarray, starts: np.ndarray, heat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,13 +195,8 @@ def _compared(pairs: DataFrame, contents: DataFrame, column: str) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """Expand pairs of groups (x, y) to pairs of sets and keep true matches (a, b)."""
-    p, q = sets.alias("p"), sets.alias("q")
-    expanded = written(
-        pairs.join(p, F.col("x") == F.col("p.grp")).join(q, F.col("y") == F.col("q.grp"))
-        .where((F.col("p.set") != F.col("q.set")) & _may_match("p", "q"))
-        .select(F.least("p.set", "q.set").alias("a"), F.greatest("p.set", "q.set").alias("b"),
-                (F.col("p.n") + F.col("q.n")).alias("total")).distinct(), "candidate-pairs")
+    """Those of the pairs of sets (a, b, total shingles) that match."""
+    expanded = written(pairs.distinct(), "candidate-pairs")
     needed = written(expanded.select("a").union(expanded.select("b")).distinct()
                      .join(sets, F.col("a") == F.col("set")).select("row_key", "set"), "needed-sets")
     if needed.count() <= BROADCAST_ROWS:
@@ -187,6 +206,48 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     return _compared(close, contents, "shingles").select("a", "b")
 
 
+def _expanded(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pairs of groups (x, y) as pairs of their sets that are not joined yet."""
+    p, q = left.alias("p"), right.alias("q")
+    return (pairs.join(p, F.col("x") == F.col("p.grp")).join(q, F.col("y") == F.col("q.grp"))
+            .where((F.col("p.label") != F.col("q.label")) & _may_match("p", "q"))
+            .select(F.least("p.set", "q.set").alias("a"), F.greatest("p.set", "q.set").alias("b"),
+                    (F.col("p.n") + F.col("q.n")).alias("total")))
+
+
+def _still_split(shared: DataFrame, now: DataFrame) -> DataFrame:
+    """The rows of `shared` under shingles that lie in more than one family."""
+    families = now.groupBy("grp").agg(F.min("label").alias("l"), F.max("label").alias("h"))
+    under = Window.partitionBy("shingle")
+    return written(shared.join(families, "grp").withColumn("lowest", F.min("l").over(under))
+                   .withColumn("highest", F.max("h").over(under)).where("lowest < highest").select(shared.columns), "split-shingles")
+
+
+def _families(shared: DataFrame, sets: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Links that join large families, the sets labelled with their family, and
+    the rows of `shared` that may still join some. Each set gets one link a round at
+    most, which is enough to join it."""
+    links, now = None, written(sets.withColumn("label", F.col("set")), "set-labels")
+    for turn in count():
+        alone = now.groupBy("grp").agg(F.min("label").alias("l"), F.max("label").alias("h"), F.min_by(
+            F.struct("set", "n", "bits", "label"), F.xxhash64("set", F.lit(turn))).alias("one"))
+        one = written(alone.select("grp", "one.*", (F.col("l") < F.col("h")).alias("split")), "group-heads")
+        draw = F.struct(F.xxhash64("grp", F.pmod("shingle", F.lit(HEADS)), F.lit(turn)), "grp")
+        head = F.min(draw).over(Window.partitionBy("shingle"))["grp"]
+        pairs = (shared.select(head.alias("x"), F.col("grp").alias("y")).where("x != y").distinct()
+                 .union(one.where("split").select(F.col("grp").alias("x"), F.col("grp").alias("y"))))
+        found = _verified(_expanded(pairs, one, now), sets, docs)
+        found = written(found.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "similar-pairs")
+        links = found if links is None else links.union(found)
+        new = found.count()
+        if new:
+            now = written(sets.join(components(links), F.col("set") == F.col("node"), "left").select(
+                *sets.columns, F.coalesce("component", "set").alias("label")), "set-labels")
+            shared = _still_split(shared, now)
+        if new * FEW_LINKS <= sets.count():
+            return links, now, shared
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Per row: row_key, doc_id, n_shingles, component_id, the smallest doc_id
     that it reaches over links of PERCENT or more similarity, and family, which
@@ -200,33 +261,30 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     rows = written(_describe(docs, heat), "shingle-sets")
     prefixes = rows.select("grp", "n", F.posexplode("prefix").alias("at", "shingle")).withColumn(
         "early", F.col("at") < F.col("n") - F.ceil(2 * PERCENT * F.col("n") / (100 + PERCENT)) + F.floor(F.col("n") / COMMON) + 1)
-    lowest = written(prefixes.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high"))
-                     .where("low < high").select("shingle", "low"), "shared-shingles")
-    shared = written(prefixes.join(lowest, "shingle").select("shingle", "low", "grp", "early").distinct(), "shared-prefixes")
-
+    common = written(prefixes.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high"))
+                     .where("low < high").select("shingle"), "shared-shingles")
+    shared = written(prefixes.join(common, "shingle").select("shingle", "grp", "n", "early").distinct(), "shared-prefixes")
     sets = written(rows.where("n > 0").groupBy("set", "grp", "n").agg(
         F.min("row_key").alias("row_key"), F.first("bits").alias("bits")), "distinct-sets")
-    crowded = sets.groupBy("grp").agg(F.count("*").alias("k")).where("k > 1").select("grp")
-    inside = crowded.select(F.col("grp").alias("x"), F.col("grp").alias("y"))
-    to_lowest = shared.where("low != grp").select(F.col("low").alias("x"), F.col("grp").alias("y")).distinct()
-    links = written(_verified(to_lowest.union(inside), sets, docs), "similar-pairs")
-    family = components(links)
+    links, now, shared = _families(shared, sets, docs)
 
     # Whatever shares a prefix shingle and is not yet joined. A set that is no larger than its match shares
     # nearly all of itself, so the shingles they share begin early in it, and in both if their sizes are equal.
-    label = F.coalesce("component", "set")
-    of = written(shared.select("shingle", "grp", "early").join(sets.select("set", "grp", "n"), "grp")
-                 .join(family, F.col("set") == F.col("node"), "left")
-                 .select("shingle", "grp", "n", "early", label.alias("label")).distinct(), "shingle-families")
-    split = of.groupBy("shingle").agg(F.min("label").alias("l"), F.max("label").alias("h")).where("l < h").select("shingle")
-    of = of.join(split, "shingle")
-    apart = (of.where("early").alias("s").join(of.alias("t"), "shingle")
-             .where((F.col("s.label") != F.col("t.label")) & (100 * F.col("s.n") >= PERCENT * F.col("t.n")))
-             .where("s.n < t.n or (s.n = t.n and t.early and s.label < t.label)")
-             .groupBy(F.col("s.grp").alias("x"), F.col("t.grp").alias("y"), F.col("s.n").alias("n"))
-             .agg(F.count("*").alias("common"))
+    # The largest family under a shingle never meets itself.
+    of = written(shared.join(now.select("grp", "label").distinct(), "grp"), "shingle-families")
+    main = of.groupBy("shingle", "label").agg(F.count("*").alias("k")).groupBy("shingle").agg(
+        F.max_by("label", F.struct("k", "label")).alias("main"))
+    smaller, larger = F.least("s.n", "t.n"), F.greatest("s.n", "t.n")
+    apart = (of.join(main, "shingle").where("label != main").alias("s").join(of.alias("t"), "shingle")
+             .where((F.col("s.label") != F.col("t.label")) & (100 * smaller >= PERCENT * larger))
+             .where("t.label = s.main or s.label < t.label")
+             .where("(s.early or s.n > t.n) and (t.early or t.n > s.n)")
+             .groupBy(F.col("s.grp").alias("x"), F.col("t.grp").alias("y"), smaller.alias("n")).agg(F.count("*").alias("common"))
              .where(F.col("common") > F.floor(F.col("n") / COMMON)).select("x", "y"))
-    family = components(links.union(_verified(apart, sets, docs)))
+    within = now.groupBy("grp").agg(F.min("label").alias("l"), F.max("label").alias("h")).where("l < h").select(
+        F.col("grp").alias("x"), F.col("grp").alias("y"))
+    label = F.coalesce("component", "set")
+    family = components(links.union(_verified(_expanded(apart.union(within), now, now), sets, docs)))
 
     labelled = rows.join(family, rows["set"] == family["node"], "left").select(
         "row_key", "doc_id", "n", F.when(F.col("n") > 0, label).alias("label"))
