@@ -73,7 +73,8 @@ def cogroup_windows(left: DataFrame, right: DataFrame, left_key: str, right_key:
 
 def as_of_join(left: DataFrame, versions: DataFrame, left_time: str,
                version_time: str, version_order: Sequence[str],
-               version_cols: Sequence[str], out: str = "version") -> DataFrame:
+               version_cols: Sequence[str], out: str = "version", keys: Sequence[str] = (),
+               stats_from: DataFrame | None = None) -> DataFrame:
     """Attach to every row of ``left`` (as struct ``out``) the version in
     force at its time: the version with the greatest ``version_order``
     among those with ``version_time <= left_time``; null before the first.
@@ -83,19 +84,25 @@ def as_of_join(left: DataFrame, versions: DataFrame, left_time: str,
     rows at an equal time seeing each other, so versions starting at a row's
     exact time apply. No range join and no broadcast of the version table
     are needed, however many versions there are.
+
+    With ``keys``, columns of both tables, a row sees the versions of its own
+    keys only; a null key has no versions. ``stats_from`` may hold cheaper rows
+    with the same keys, from which heavy keys are found.
     """
+    for key in keys:
+        versions = versions.where(F.col(key).isNotNull())
     payload = F.struct(*[F.col(c) for c in version_order],
                        *[F.col(c) for c in version_cols])
     v = versions.where(F.col(version_time).isNotNull()).select(
-        F.col(version_time).alias("__t"), payload.alias("__v"),
+        *keys, F.col(version_time).alias("__t"), payload.alias("__v"),
         F.lit(True).alias("__is_version"))
     rows = left.select("*", F.col(left_time).alias("__t"),
                        F.lit(None).cast(v.schema["__v"].dataType).alias("__v"),
                        F.lit(False).alias("__is_version"))
     merged = rows.unionByName(v, allowMissingColumns=True)
     timed = merged.where(F.col("__t").isNotNull())
-    latest = prefix_aggregate(timed, {out: ("max", F.col("__v"))}, ["__t"],
-                              frame="range", include_current=True)
+    latest = prefix_aggregate(timed, {out: ("max", F.col("__v"))}, ["__t"], partition_by=keys,
+                              frame="range", include_current=True, stats_from=stats_from)
     untimed = rows.where(F.col("__t").isNull()).withColumn(
         out, F.lit(None).cast(v.schema["__v"].dataType))
     return (latest.where(~F.col("__is_version")).unionByName(untimed)

@@ -147,7 +147,25 @@ def views_then_buy(actions: DataFrame, policy: str = "all", a_action: str = "vie
     no per-name loop.
     """
     a_rows, b_rows = _segments(actions, a_action, b_action)
+    return _kept_matches(a_rows, b_rows, _starts(a_rows, b_rows, limit_ms), policy, limit_ms)
+
+
+def views_then_buy_by_policy(actions: DataFrame, limit_ms: int = LIMIT_MS) -> DataFrame:
+    """The matches of :func:`views_then_buy` under every policy, named in the
+    column ``policy`` (``no_skip`` for all matches)."""
+    a_rows, b_rows = _segments(actions, "view", "Buy")
     starts = _starts(a_rows, b_rows, limit_ms)
+    # Resuming at a match's first view drops nothing, so both names get every match.
+    found = _kept_matches(a_rows, b_rows, starts, "all", limit_ms).select(
+        F.explode(F.array(F.lit("no_skip"), F.lit("skip_to_first"))).alias("policy"), "*")
+    for policy in ("skip_to_next", "skip_past_last", "skip_to_last"):
+        found = found.unionByName(_kept_matches(a_rows, b_rows, starts, policy, limit_ms)
+                                  .select(F.lit(policy).alias("policy"), "*"))
+    return found
+
+
+def _kept_matches(a_rows: DataFrame, b_rows: DataFrame, starts: DataFrame, policy: str,
+                  limit_ms: int) -> DataFrame:
     if policy in ("all", "skip_to_first"):
         every = starts.withColumn("j", F.explode(F.sequence(F.greatest("i", "lo"), F.col("hi"))))
         return _finish(every, a_rows)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tempora.functions.time import hour_start
 from tempora.operators.patterns import adjacent_runs, streak_alarms
+from tempora.operators.prefix import prefix_aggregate
 from tempora.sources.tables import read_table
 
 ORDER = ["timestamp", "seq"]
@@ -173,3 +174,35 @@ SELECT (timestamp // 3600000) * 3600000 AS hour_start, count(*)::BIGINT AS alarm
        count(DISTINCT userId)::BIGINT AS users
 FROM (""" + FAILURE_STREAK_ALARMS_SQL + """) GROUP BY timestamp // 3600000
 """
+
+
+def login_break_in_suspects(spark: SparkSession, sf_dir: str, failures: int = 3) -> DataFrame:
+    """Successful logins right after ``failures`` or more failures of the same
+    user, with the addresses that failed.
+
+    The successes before a row number the stretch that it lies in, and a success
+    closes its stretch. Each stretch is then summed, so a long burst of failures
+    is counted in parts."""
+    rows = _logins(spark, sf_dir).where(F.col("eventType").isin("fail", "success"))
+    stretches = prefix_aggregate(rows, {"stretch": ("sum", (F.col("eventType") == "success").cast("int"))},
+                                 ORDER, partition_by=["userId"], include_current=False)
+    failed = F.col("eventType") == "fail"
+    summed = stretches.groupBy("userId", F.coalesce("stretch", F.lit(0)).alias("stretch")).agg(
+        F.max(F.when(~failed, F.struct("seq", "timestamp", "ip"))).alias("success"),
+        F.count(F.when(failed, 1)).alias("failures"),
+        F.min(F.when(failed, F.col("timestamp"))).alias("first_fail_ts"),
+        F.count_distinct(F.when(failed, F.col("ip"))).alias("fail_ips"))
+    return summed.where(F.col("success").isNotNull() & (F.col("failures") >= failures)).select(
+        "userId", F.col("success.seq").alias("success_seq"), F.col("success.timestamp").alias("success_ts"),
+        F.col("success.ip").alias("success_ip"), "failures", "first_fail_ts", "fail_ips")
+
+
+LOGIN_BREAK_IN_SUSPECTS_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY timestamp, seq) AS pos
+           FROM login_events WHERE userId IS NOT NULL AND eventType IN ('fail', 'success')),
+s AS (SELECT *, lag(pos, 1, 0) OVER (PARTITION BY userId ORDER BY pos) AS before FROM r WHERE eventType = 'success')
+SELECT s.userId, s.seq AS success_seq, s.timestamp AS success_ts, s.ip AS success_ip,
+       count(*) AS failures, min(f.timestamp) AS first_fail_ts, count(DISTINCT f.ip) AS fail_ips
+FROM s JOIN r f ON f.userId = s.userId AND f.pos > s.before AND f.pos < s.pos
+GROUP BY ALL HAVING count(*) >= 3
+"""

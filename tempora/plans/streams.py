@@ -25,11 +25,13 @@ from tempora.streaming.arrivals import arrival_source, arriving
 from tempora.streaming.batches import CountBatchJob
 from tempora.streaming.correlate import OrdersAndClicks, OrderViewJoinJob, ViewOrderGroupJob
 from tempora.streaming.ingest import ClickIngestJob
+from tempora.streaming.ordered import EventOrderJob, FailureRunJob, TrailingFrameJob, ViewsThenBuyJob
 from tempora.streaming.orders import OrderStatusJob
 from tempora.streaming.publish import ClickPublishJob
 from tempora.streaming.revisions import EarlyCountJob, LateRevisionJob
 from tempora.streaming.rules import RuleMatchJob
 from tempora.streaming.topic import TopicIngestJob
+from tempora.streaming.traffic import PageTrafficJob
 from tempora.streaming.upsert import WeightedAvgUpsertJob
 from tempora.streaming.windows import SlidingCountJob
 
@@ -256,6 +258,75 @@ GROUP BY url, ws, fire_time, is_final
 """
 
 
+def _replay_ordered(spark: SparkSession, sf_dir: str, table: str, kind: type[EventOrderJob]) -> DataFrame:
+    base = workspace(spark, kind.__name__)
+    job = kind(f"{base}/job")
+    _replay(spark, read_table(spark, sf_dir, table), "seq", f"{base}/in",
+            lambda src: [job.start(spark, src, f"{base}/ckpt")])
+    job.finish(spark)
+    return job.result(spark)
+
+
+_IN_TIME = "(m IS NULL OR timestamp >= m - 10000)"
+
+
+def stream_trailing_frames(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each live click with the id sum of the trailing second, and the id sum and
+    longest URL of it and the click before (10 s watermark)."""
+    return _replay_ordered(spark, sf_dir, "web_events", TrailingFrameJob)
+
+
+STREAM_TRAILING_FRAMES_SQL = f"""
+WITH r AS ({_ARRIVED} FROM web_events WHERE timestamp IS NOT NULL)
+SELECT id, seq, timestamp,
+       (sum(id) OVER (ORDER BY timestamp RANGE BETWEEN 1000 PRECEDING AND CURRENT ROW))::BIGINT AS second_sum,
+       (sum(id) OVER pair)::BIGINT AS pair_sum, (max(length(url)) OVER pair)::INTEGER AS pair_max_url_length
+FROM r WHERE {_IN_TIME}
+WINDOW pair AS (ORDER BY timestamp, id, seq ROWS BETWEEN 1 PRECEDING AND CURRENT ROW)
+"""
+
+
+def stream_failed_login_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Three failed logins in a row, and four within 10 s, per user in event-time
+    order on the live stream (10 s watermark)."""
+    return _replay_ordered(spark, sf_dir, "login_events", FailureRunJob)
+
+
+STREAM_FAILED_LOGIN_RUNS_SQL = f"""
+WITH r AS ({_ARRIVED} FROM login_events),
+f AS (SELECT *, coalesce(eventType = 'fail', false) AS failed FROM r WHERE userId IS NOT NULL AND {_IN_TIME}),
+w AS (SELECT userId, seq AS first_seq, n, list(seq) OVER s AS seqs, list(timestamp) OVER s AS times,
+             list(failed) OVER s AS fails
+      FROM f, (VALUES (3), (4)) AS lengths(n)
+      WINDOW s AS (PARTITION BY userId, n ORDER BY timestamp, seq ROWS BETWEEN CURRENT ROW AND n - 1 FOLLOWING))
+SELECT userId, n, first_seq, seqs, times FROM w
+WHERE len(seqs) = n AND list_bool_and(fails) AND (n = 3 OR times[4] - times[1] < 10000)
+"""
+
+
+def stream_views_then_buy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Views followed by a buy within 10 s on the live action stream, under every
+    overlap policy (10 s watermark)."""
+    return _replay_ordered(spark, sf_dir, "user_actions", ViewsThenBuyJob)
+
+
+def stream_page_traffic_upkeep(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hourly views and distinct visitors per page, kept current from the live
+    click stream however late a click comes."""
+    base = workspace(spark, "stream_page_traffic_upkeep")
+    job = PageTrafficJob(f"{base}/job")
+    _replay(spark, read_table(spark, sf_dir, "web_events"), "seq", f"{base}/in",
+            lambda src: [job.start(spark, src, f"{base}/ckpt")])
+    return job.result(spark)
+
+
+STREAM_PAGE_TRAFFIC_UPKEEP_SQL = """
+SELECT timestamp // 3600000 * 3600000 AS hour_start, url, count(*) AS views, count(DISTINCT "user") AS visitors
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS delivery FROM web_events WHERE timestamp IS NOT NULL)
+WHERE delivery = 1 AND url IS NOT NULL GROUP BY ALL
+"""
+
+
 def count_batched_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score rows written in batches of six; an unfinished batch waits for the
     rows that come after the restart."""
