@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.llm.tables import bounded_sample, documents, id_remainder
+from tempora.llm.tables import documents, id_remainder
 from tempora.llm.text import mix, slices, text_bytes
 
 DIMENSIONS = 512
@@ -73,8 +73,8 @@ def profiles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn(docs: DataFrame, most: int = 20_000) -> tuple[list[str], np.ndarray]:
-    """Sum the profiles of at most `most` texts per language value; returns the
-    languages and one unit vector for each."""
+    """Sum the profiles of about `most` texts per language value, or of all where
+    there are fewer; returns the languages and one unit vector for each."""
 
     def bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
@@ -87,8 +87,10 @@ def learn(docs: DataFrame, most: int = 20_000) -> tuple[list[str], np.ndarray]:
             yield pa.RecordBatch.from_pydict({"lang": list(total), "vector": [v.tolist() for v in total.values()]})
 
     labelled = docs.where("lang is not null and text is not null")
-    chosen = bounded_sample(labelled.select("doc_id"), "doc_id", most)
-    rows = (labelled.join(F.broadcast(chosen), "doc_id").select(F.col("lang").cast("string"), "text")
+    # One row per language, as in the result that the caller gets.
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n_texts"))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("n_texts") < 1_000_000 * most
+    rows = (labelled.join(F.broadcast(sizes), "lang").where(chosen).select(F.col("lang").cast("string"), "text")
             .mapInArrow(bundled, "lang string, vector array<double>")
             .select("lang", F.posexplode("vector")).groupBy("lang", "pos").agg(F.sum("col").alias("x"))
             .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("pos", "x"))).alias("v"))

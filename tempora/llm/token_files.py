@@ -86,9 +86,10 @@ def token_file_index(spark: SparkSession, path: str) -> DataFrame:
             .mapInArrow(digest, "file string, row int, doc_id long, n_tokens long, ids_crc32 long"))
     in_file = Window.partitionBy("file").orderBy("row")
     rows = rows.withColumn("before", F.sum("n_tokens").over(in_file) - F.col("n_tokens"))
-    # One row per file from here on: a running total over the list of files.
+    # One row per file from here on: a running total over the list of files. Their
+    # numbers have five digits or more, so a longer name comes later.
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("in_file"))
-    files = files.withColumn("base", F.sum("in_file").over(Window.orderBy("file")) - F.col("in_file"))
+    files = files.withColumn("base", F.sum("in_file").over(Window.orderBy(F.length("file"), "file")) - F.col("in_file"))
     return (rows.join(files, "file")
             .select("doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"))
 

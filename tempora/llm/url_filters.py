@@ -9,10 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_AUTHORITY = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^/?#:]*)"
+
 
 def url_host(url: Column) -> Column:
-    """The host in lower case without a last dot; null where there is none."""
-    host = F.rtrim(F.lower(F.try_parse_url(url, F.lit("HOST"))), F.lit("."))
+    """The host in lower case without a last dot; null where there is none. It is
+    what stands after ``//`` without user and port, so hosts with an underscore and
+    URLs with spaces or bars, which strict parsers refuse, have one too."""
+    host = F.rtrim(F.lower(F.regexp_extract(url, _AUTHORITY, 1)), F.lit("."))
     return F.when(host != "", host)
 
 

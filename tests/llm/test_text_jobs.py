@@ -168,6 +168,21 @@ def test_languages_are_told_apart(spark):
     assert found[98] == found[99] == "und"
 
 
+def test_a_rare_language_is_learned(spark):
+    # Made-up languages: 300 texts of one, two of the other.
+    docs = spark.createDataFrame([(i, "abcd dcba " * 5, "many") for i in range(300)] +
+                                 [(300 + i, "vwxz zxwv " * 5, "few") for i in range(2)], "doc_id long, text string, lang string")
+    assert language.learn(docs, most=20)[0] == ["few", "many"]
+
+
+def test_hosts(spark):
+    hosts = {"http://ads_x.bad.org/a": "ads_x.bad.org", "http://bad.org/a?q=x|y z": "bad.org", "HTTPS://me:pw@Bad.org.:80#x": "bad.org",
+             "http://[2001:db8::1]:8080/": "[2001:db8::1]", "http://a.org?to=b@c.org": "a.org", "bad.org/a": None, "http:///a": None,
+             "": None, None: None}
+    rows = spark.createDataFrame([(url,) for url in hosts], "url string").select("url", url_filters.url_host(F.col("url")).alias("host"))
+    assert {r.url: r.host for r in rows.collect()} == hosts
+
+
 def test_nearest_codes_match_a_full_scan():
     rng = np.random.default_rng(2)
     codes = rng.integers(0, 2**63, 3000, dtype=np.uint64)
