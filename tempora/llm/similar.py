@@ -7,8 +7,9 @@ with the same prefix and size form a group, and only groups are matched.
 Large families are joined first, in rounds. In each, one group stands for every
 prefix shingle, another one each time, and all others under it are compared with
 that group alone, so a round's work grows with the rows and not with the pairs.
-When a round joins hardly anything, whatever shares a prefix shingle and is
-still apart is expanded to its sets and verified."""
+When a round joins few, each set left outside the largest family under one of
+its shingles is compared with the member that looks most like it. Whatever shares
+a prefix shingle and is still apart is then expanded to its sets and verified."""
 
 from __future__ import annotations
 
@@ -37,9 +38,11 @@ COMMON = 20
 #: Rows of two numbers that are sent to every executor at most; beyond, texts are shuffled.
 BROADCAST_ROWS = 1_000_000
 #: Rounds that join families end when fewer than one in FEW_LINKS sets finds a match.
-FEW_LINKS = 100
+FEW_LINKS = 20
 #: Different groups that may stand for a family in one round.
 HEADS = 16
+#: Groups of the largest family under a shingle among which outsiders look for the most similar one.
+NEAR = 32
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -160,14 +163,17 @@ def _set_rows(docs: DataFrame) -> DataFrame:
     return docs.select("set", "text").mapInArrow(packed, "set long, quarter binary, shingles binary")
 
 
+def _differing(a: str, b: str) -> Column:
+    """Slots whose parity differs: each takes at least one shingle that only one side has."""
+    return sum((F.bit_count(F.get(f"{a}.bits", F.lit(i)).bitwiseXOR(F.get(f"{b}.bits", F.lit(i))))
+                for i in range(_BITMAP // 64)), F.lit(0))
+
+
 def _may_match(a: str, b: str) -> Column:
-    """Exact bounds that need no shingles: the sizes, and the slots whose parity
-    differs, as each takes at least one shingle that only one side has."""
+    """Exact bounds that need no shingles: the sizes and the differing slots."""
     least, most = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
-    apart = sum((F.bit_count(F.get(f"{a}.bits", F.lit(i)).bitwiseXOR(F.get(f"{b}.bits", F.lit(i))))
-                 for i in range(_BITMAP // 64)), F.lit(0))
     both = F.col(f"{a}.n") + F.col(f"{b}.n")
-    return (100 * least >= PERCENT * most) & (apart * (100 + PERCENT) <= (100 - PERCENT) * both)
+    return (100 * least >= PERCENT * most) & (_differing(a, b) * (100 + PERCENT) <= (100 - PERCENT) * both)
 
 
 def _compared(pairs: DataFrame, contents: DataFrame, column: str) -> DataFrame:
@@ -223,6 +229,36 @@ def _still_split(shared: DataFrame, now: DataFrame) -> DataFrame:
                    .withColumn("highest", F.max("h").over(under)).where("lowest < highest").select(shared.columns), "split-shingles")
 
 
+def _labelled(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The sets with the family that `links` put them in."""
+    return written(sets.join(components(links), F.col("set") == F.col("node"), "left").select(
+        *sets.columns, F.coalesce("component", "set").alias("label")), "set-labels")
+
+
+def _under_shingles(shared: DataFrame, now: DataFrame) -> DataFrame:
+    """The rows of `shared` with their family, and the one with the most groups under the shingle."""
+    of = shared.join(now.select("grp", "label").distinct(), "grp")
+    main = of.groupBy("shingle", "label").agg(F.count("*").alias("k")).groupBy("shingle").agg(
+        F.max_by("label", F.struct("k", "label")).alias("main"))
+    return written(of.join(main, "shingle"), "shingle-families")
+
+
+def _nearest(of: DataFrame, now: DataFrame) -> DataFrame:
+    """A pair (a, b, total) for every set outside the largest family under one of
+    its shingles: with the set that differs in the fewest slots, among one of each
+    group drawn from these families."""
+    drawn = F.row_number().over(Window.partitionBy("shingle").orderBy(F.xxhash64("grp", "shingle"), "grp"))
+    heads = of.where("label = main").withColumn("place", drawn).where(F.col("place") <= NEAR)
+    pairs = (of.where("label != main").select("shingle", F.col("grp").alias("x"))
+             .join(heads.select("shingle", F.col("grp").alias("y")), "shingle").select("x", "y").distinct())
+    one = now.groupBy("grp").agg(F.min_by(F.struct("set", "n", "bits", "label"), "set").alias("one")).select("grp", "one.*")
+    return (pairs.join(now.alias("p"), F.col("x") == F.col("p.grp")).join(one.alias("q"), F.col("y") == F.col("q.grp"))
+            .where((F.col("p.label") != F.col("q.label")) & _may_match("p", "q"))
+            .groupBy(F.col("p.set").alias("s")).agg(F.min(F.struct(
+                _differing("p", "q").alias("apart"), F.col("q.set").alias("t"), (F.col("p.n") + F.col("q.n")).alias("total"))).alias("to"))
+            .select(F.least("s", "to.t").alias("a"), F.greatest("s", "to.t").alias("b"), "to.total"))
+
+
 def _families(shared: DataFrame, sets: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Links that join large families, the sets labelled with their family, and
     the rows of `shared` that may still join some. Each set gets one link a round at
@@ -241,11 +277,13 @@ def _families(shared: DataFrame, sets: DataFrame, docs: DataFrame) -> tuple[Data
         links = found if links is None else links.union(found)
         new = found.count()
         if new:
-            now = written(sets.join(components(links), F.col("set") == F.col("node"), "left").select(
-                *sets.columns, F.coalesce("component", "set").alias("label")), "set-labels")
+            now = _labelled(sets, links)
             shared = _still_split(shared, now)
         if new * FEW_LINKS <= sets.count():
-            return links, now, shared
+            break
+    links = links.union(written(_verified(_nearest(_under_shingles(shared, now), now), sets, docs), "similar-pairs"))
+    now = _labelled(sets, links)
+    return links, now, _still_split(shared, now)
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -271,11 +309,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # Whatever shares a prefix shingle and is not yet joined. A set that is no larger than its match shares
     # nearly all of itself, so the shingles they share begin early in it, and in both if their sizes are equal.
     # The largest family under a shingle never meets itself.
-    of = written(shared.join(now.select("grp", "label").distinct(), "grp"), "shingle-families")
-    main = of.groupBy("shingle", "label").agg(F.count("*").alias("k")).groupBy("shingle").agg(
-        F.max_by("label", F.struct("k", "label")).alias("main"))
+    of = _under_shingles(shared, now)
     smaller, larger = F.least("s.n", "t.n"), F.greatest("s.n", "t.n")
-    apart = (of.join(main, "shingle").where("label != main").alias("s").join(of.alias("t"), "shingle")
+    apart = (of.where("label != main").alias("s").join(of.alias("t"), "shingle")
              .where((F.col("s.label") != F.col("t.label")) & (100 * smaller >= PERCENT * larger))
              .where("t.label = s.main or s.label < t.label")
              .where("(s.early or s.n > t.n) and (t.early or t.n > s.n)")
