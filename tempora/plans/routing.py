@@ -31,6 +31,9 @@ UNION ALL SELECT id, seq, "user", 2 FROM web_events WHERE url = './cart'
 """
 
 
+ROUTES = ["main", "probe", "cart"]
+
+
 def route_clicks(clicks: DataFrame) -> DataFrame:
     """Tag rows with ``stream``: every row in 'main', plus a copy in the
     first matching side stream ('probe' for the crawler, else 'cart')."""
@@ -42,10 +45,10 @@ def route_clicks(clicks: DataFrame) -> DataFrame:
 
 def route_side_streams(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Route clicks to 'main', 'probe' and 'cart', write each stream to its
-    own table (one pass) and return the written rows."""
+    own table and return the written rows."""
     base = workspace(spark, "route_side_streams")
     routed = route_clicks(read_table(spark, sf_dir, "web_events"))
-    write_routes(routed, base)
+    write_routes(routed, base, ROUTES)
     return (spark.read.schema(routed.schema).parquet(base)
             .select("stream", "id", "seq", "user", "url", "timestamp"))
 
