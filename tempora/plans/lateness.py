@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.functions.time import floor_to
-from tempora.operators.lateness import classify_lateness, max_time_before
+from tempora.operators.lateness import classify_lateness, max_time_before, with_arrival
 from tempora.operators.prefix import prefix_aggregate
 from tempora.operators.topn import top_n_per_group
 from tempora.operators.windows import assign_windows
@@ -87,15 +87,11 @@ def split_late_clicks(spark: SparkSession, sf_dir: str, size: int = 10_000,
     the watermark (``max_before - delay``) had already passed to a side
     output, unchanged."""
     rows = _timed_clicks(spark, sf_dir)
-    marked = (max_time_before(rows)
-              .withColumn("window_start", floor_to("timestamp", size))
-              .withColumn("window_end", F.col("window_start") + F.lit(size))
-              .withColumn("__wm", F.col("max_before") - F.lit(delay))
-              .withColumn("__class", classify_lateness("window_end", "__wm", lateness)))
-    counts = (marked.where((F.col("__class") != "too_late") & F.col("user").isNotNull())
+    marked = with_arrival(rows, size, delay, lateness)
+    counts = (marked.where("arrival != 'too_late' and user is not null")
               .groupBy("user", "window_start", "window_end")
               .agg(F.count(F.lit(1)).alias("count")))
-    late = marked.where(F.col("__class") == "too_late").select(*rows.columns)
+    late = marked.where("arrival = 'too_late'").select(*rows.columns)
     return SplitResult(counts, late)
 
 
@@ -132,31 +128,21 @@ def window_revisions(spark: SparkSession, sf_dir: str, size: int = 20_000,
     one revision per accepted late row (in arrival order) with the count so
     far. Rows past the allowed lateness are returned apart, unchanged."""
     rows = _timed_clicks(spark, sf_dir)
-    marked = (max_time_before(rows)
-              .withColumn("window_start", floor_to("timestamp", size))
-              .withColumn("window_end", F.col("window_start") + F.lit(size))
-              .withColumn("__wm", F.col("max_before") - F.lit(delay))
-              .withColumn("__class", classify_lateness("window_end", "__wm", lateness)))
-    keyed = marked.where(F.col("url").isNotNull() & (F.col("__class") != "too_late"))
-    on_time = (keyed.where(F.col("__class") == "on_time")
-               .groupBy("url", "window_start", "window_end")
-               .agg(F.count(F.lit(1)).alias("__on")))
-    late = keyed.where(F.col("__class") == "late_accepted") \
-        .select("url", "window_start", "window_end", "seq")
-    # Bucket sizing may come from all rows of the keys (a superset).
-    sizing = rows.select("url", floor_to("timestamp", size).alias("window_start"), "seq")
-    late = prefix_aggregate(late, {"revision": ("count", F.lit(1))}, ["seq"],
-                            partition_by=["url", "window_start"], stats_from=sizing)
-    late_rev = (late.join(on_time.select("url", "window_start", "__on"),
-                          ["url", "window_start"], "left")
-                .select("url", "window_start", "window_end",
-                        F.col("revision").cast("int"),
-                        (F.coalesce(F.col("__on"), F.lit(0)) + F.col("revision"))
-                        .alias("count")))
-    first = on_time.select("url", "window_start", "window_end",
-                           F.lit(0).alias("revision"), F.col("__on").alias("count"))
-    too_late = marked.where(F.col("__class") == "too_late").select(*rows.columns)
-    return RevisionResult(first.unionByName(late_rev), too_late)
+    marked = with_arrival(rows, size, delay, lateness)
+    key = ["url", "window_start"]
+    keyed = marked.where("url is not null")
+    on_time = keyed.where("arrival = 'on_time'").groupBy(*key).agg(F.count(F.lit(1)).alias("on_time"))
+    late = stored(keyed.where("arrival = 'late_accepted'").select(*key, "seq"), workspace(spark, "late-clicks"))
+    late = prefix_aggregate(late, {"revision": ("count", F.lit(1))}, ["seq"], partition_by=key)
+    # One join serves both kinds of revision, so the counts are shuffled once: the first
+    # late row of a window also brings out its revision 0.
+    first = F.when(F.coalesce("revision", F.lit(1)) == 1, F.struct(F.lit(0).alias("revision"), F.col("on_time").alias("count")))
+    later = F.when(F.col("revision").isNotNull(), F.struct(
+        F.col("revision").cast("int").alias("revision"), (F.coalesce("on_time", F.lit(0)) + F.col("revision")).alias("count")))
+    revisions = (on_time.join(late, key, "full").select(*key, F.inline(F.array_compact(F.array(first, later))))
+                 .where("count is not null")
+                 .select(*key, (F.col("window_start") + size).alias("window_end"), "revision", "count"))
+    return RevisionResult(revisions, marked.where("arrival = 'too_late'").select(*rows.columns))
 
 
 def late_data_revisions(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
