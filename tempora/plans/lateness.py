@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.functions.time import floor_to
-from tempora.operators.lateness import classify_lateness, max_time_before, with_arrival
+from tempora.operators.lateness import max_time_before, with_arrival
 from tempora.operators.prefix import prefix_aggregate
 from tempora.operators.topn import top_n_per_group
-from tempora.operators.windows import assign_windows
 from tempora.session import workspace
 from tempora.sources.sinks import stored
 from tempora.sources.tables import read_table
@@ -192,51 +191,36 @@ def ranking_revisions(spark: SparkSession, sf_dir: str, size: int = 10_000,
     contributions. Both are running aggregates per window, so a window with
     many late rows is spread over tasks like any other.
     """
-    # Rows without a URL still move the watermark, so it is taken first.
-    marked = max_time_before(_timed_clicks(spark, sf_dir).select("seq", "timestamp", "url"))
-    pairs = (assign_windows(marked.where(F.col("url").isNotNull()), "timestamp", size, slide)
-             .withColumn("__wm", F.col("max_before") - F.lit(delay))
-             .withColumn("__class", classify_lateness("window_end", "__wm", lateness)))
-    on_time = (pairs.where(F.col("__class") == "on_time")
-               .groupBy("window_start", "url").agg(F.count(F.lit(1)).alias("__on")))
-    late = pairs.where(F.col("__class") == "late_accepted").select("window_start", "url", "seq")
-    # Revision of each late row within its window, and its URL's late count
-    # so far; bucket sizing reads every (window, url, seq) of the scan.
-    sizing = assign_windows(_timed_clicks(spark, sf_dir).where(F.col("url").isNotNull()),
-                            "timestamp", size, slide).select("window_start", "url", "seq")
+    # Rows without a URL still move the watermark, so they are left out after it.
+    clicks = with_arrival(_timed_clicks(spark, sf_dir).select("seq", "timestamp", "url"), size, delay, lateness, slide)
+    key = ["window_start", "url"]
+    pairs = clicks.where("url is not null")
+    on_time = stored(pairs.where("arrival = 'on_time'").groupBy(*key).agg(F.count(F.lit(1)).alias("on_time")),
+                     workspace(spark, "window-counts"))
+    late = stored(pairs.where("arrival = 'late_accepted'").select(*key, "seq"), workspace(spark, "late-clicks"))
+    # Revision of each late row within its window, and its URL's late count so far.
     counted = prefix_aggregate(late, {"revision": ("count", F.lit(1))}, ["seq"],
-                               partition_by=["window_start"], stats_from=sizing)
-    late = prefix_aggregate(counted, {"__k": ("count", F.lit(1))}, ["seq"],
-                            partition_by=["window_start", "url"], stats_from=sizing)
-    late = (late.join(on_time, ["window_start", "url"], "left")
-            .select("window_start", "revision",
-                    F.struct((-(F.coalesce(F.col("__on"), F.lit(0)) + F.col("__k"))).alias("neg"),
-                             F.col("url").alias("url")).alias("__x")))
-    # Revision 0 entries: the two best on-time URLs (others can never rise
-    # into the top two, since their counts stay fixed).
-    first = (top_n_per_group(on_time, ["window_start"], [F.col("__on").desc(), F.col("url")], 2)
-             .select("window_start", (F.col("rank") - 3).cast("bigint").alias("revision"),
-                     F.struct((-F.col("__on")).alias("neg"), F.col("url").alias("url"))
-                     .alias("__x")))
-    entries = first.unionByName(late)
-    leader = prefix_aggregate(entries, {"__top_before": ("min", F.col("__x"))}, ["revision"],
-                              partition_by=["window_start"], include_current=False)
-    contrib = F.when(F.col("__top_before").isNotNull()
-                     & (F.col("__top_before.url") != F.col("__x.url")),
-                     F.greatest(F.col("__top_before"), F.col("__x")))
-    states = prefix_aggregate(leader.withColumn("__c", contrib),
-                              {"__second": ("min", F.col("__c"))}, ["revision"],
+                               partition_by=["window_start"], stats_from=late)
+    counted = prefix_aggregate(counted, {"late": ("count", F.lit(1))}, ["seq"], partition_by=key, stats_from=late)
+    known = on_time.join(late.select(*key).distinct(), key, "left_semi")
+    entry = F.struct((-(F.coalesce("on_time", F.lit(0)) + F.col("late"))).alias("neg"), F.col("url").alias("url"))
+    later = counted.join(known, key, "left").select("window_start", "revision", entry.alias("entry"))
+    # Revision 0 holds the two best on-time URLs (others can never rise into the
+    # top two, since their counts stay fixed).
+    best = F.struct((-F.col("on_time")).alias("neg"), F.col("url").alias("url"))
+    first = (top_n_per_group(on_time, ["window_start"], [F.col("on_time").desc(), F.col("url")], 2)
+             .groupBy("window_start").agg(F.lit(0).cast("bigint").alias("revision"), F.min(best).alias("entry"),
+                                          F.max(F.when(F.col("rank") == 2, best)).alias("runner_up")))
+    entries = stored(first.unionByName(later, allowMissingColumns=True), workspace(spark, "ranking-entries"))
+    leader = prefix_aggregate(entries, {"top_before": ("min", F.col("entry"))}, ["revision"],
+                              partition_by=["window_start"], include_current=False, stats_from=entries)
+    beaten = F.when(F.col("top_before.url") != F.col("entry.url"), F.greatest("top_before", "entry"))
+    issued = prefix_aggregate(leader.withColumn("beaten", F.coalesce("runner_up", beaten)),
+                              {"second": ("min", F.col("beaten"))}, ["revision"],
                               partition_by=["window_start"], stats_from=entries)
-    states = states.withColumn("__top", F.least(F.col("__top_before"), F.col("__x")))
-    # One state per revision >= 0: the last entry of revision 0 (the
-    # on-time entries carry revisions -2 and -1) and every late revision.
-    last_initial = states.where(F.col("revision") < 0).groupBy("window_start").agg(
-        F.max("revision").alias("revision"))
-    initial = (states.join(last_initial, ["window_start", "revision"])
-               .withColumn("revision", F.lit(0).cast("bigint")))
-    issued = initial.unionByName(states.where(F.col("revision") > 0))
+    top = F.least("top_before", "entry")
     ranked = issued.select("window_start", "revision", F.posexplode(F.array_compact(
-        F.array(F.col("__top"), F.col("__second")))).alias("__r", "__e"))
+        F.array(top, F.col("second")))).alias("__r", "__e"))
     return ranked.select("window_start", (F.col("window_start") + F.lit(size)).alias("window_end"),
                          F.col("revision").cast("int"), (F.col("__r") + 1).cast("int").alias("rank"),
                          F.col("__e.url").alias("url"), (-F.col("__e.neg")).alias("count"))

@@ -5,6 +5,7 @@ import pytest
 
 from tempora.plans import lateness
 from tests.conftest import data_root
+from tests.tables import write_tables
 
 
 def sequential_model(path, size=10_000, slide=5_000, delay=10_000, lateness_ms=20_000):
@@ -52,3 +53,15 @@ def test_ranking_revisions_match_the_model(spark, folder):
     got = sorted((r.window_start, r.revision, r.rank, r.url, r["count"]) for r in
                  lateness.top_urls_with_late_revisions(spark, data_dir).collect())
     assert got == sequential_model(f"{data_dir}/web_events.parquet")
+
+
+def test_clicks_are_read_for_two_tables_only(spark, monkeypatch):
+    """The running bests start from the two best URLs and the late clicks of each window."""
+    written = []
+    monkeypatch.setattr(lateness, "stored", lambda rows, path, write=lateness.stored: written.append(write(rows, path)) or written[-1])
+    # Made-up clicks on 30 pages within one window, and a late one.
+    clicks = [(i, "a", f"./{i % 30:02d}", 10_000 + i * 10, i) for i in range(90)] + [(90, "a", "./x", 31_000, 90), (91, "a", "./05", 10_000, 91)]
+    result = lateness.top_urls_with_late_revisions(spark, write_tables(spark, {"web_events": clicks}))
+    assert [(r.revision, r.url, r["count"]) for r in result.where("window_start = 10000").orderBy("revision", "rank").collect()] == [
+        (0, "./00", 3), (0, "./01", 3), (1, "./05", 4), (1, "./00", 3)]
+    assert written[-1].where("window_start = 10000").count() == 2
