@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tempora.functions.time import ceil_steps, floor_to
-from tempora.operators.lateness import classify_lateness
+from tempora.operators.lateness import with_arrival
 from tempora.operators.prefix import prefix_aggregate
+from tempora.session import workspace
+from tempora.sources.sinks import stored
 from tempora.sources.tables import WEB_EVENTS
-from tempora.streaming.state import (ArrivalMark, VersionedTable, column_names, met_on_arrival, read_outputs,
+from tempora.streaming.state import (ArrivalMark, VersionedTable, column_names, drop_dir, met_on_arrival, read_outputs,
                                      write_batch_output)
 
 WINDOWS = "url string, window_start bigint, on_time bigint, late bigint"
@@ -27,8 +29,8 @@ EARLY_COUNTS = "url string, window_start bigint, window_end bigint, fire_time bi
 
 
 class ClickWindowJob:
-    """A query over the click stream whose batches see the watermark each click
-    met, and the watermarks before and after the batch."""
+    """A query over the click stream whose batches see the greatest event times
+    before and after the batch."""
 
     def __init__(self, base: str, size: int = 20_000, delay: int = 10_000):
         self.base, self.size, self.delay = base.rstrip("/"), size, delay
@@ -43,14 +45,13 @@ class ClickWindowJob:
         batch = batch.where(F.col("timestamp").isNotNull()).persist()
         try:
             before = self.mark.before(batch.sparkSession, batch_id)
-            start = floor_to("timestamp", self.size)
-            clicks = (met_on_arrival(batch, before).withColumn("watermark", F.col("max_before") - self.delay)
-                      .withColumn("window_start", start).withColumn("window_end", start + self.size))
-            after = self.mark.advance(batch, before, batch_id)
-            self.take(clicks, *(None if t is None else t - self.delay for t in (before, after)), batch_id)
+            self.take(batch, before, self.mark.advance(batch, before, batch_id), batch_id)
         finally:
             batch.unpersist()
 
+    def watermark(self, reached: int | None) -> int | None:
+        return None if reached is None else reached - self.delay
+
     def start(self, spark: SparkSession, source: str, checkpoint: str) -> StreamingQuery:
         clicks = spark.readStream.schema(WEB_EVENTS).parquet(source)
         return (clicks.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
@@ -73,27 +74,29 @@ class LateRevisionJob(ClickWindowJob):
             F.col("on_time").alias("count"))
 
     def take(self, clicks, before, after, batch_id):
-        clicks = clicks.withColumn("arrival", classify_lateness("window_end", "watermark", self.lateness))
-        write_batch_output(clicks.where("arrival = 'too_late'").select(*WEB_EVENTS.fieldNames()), self.too_late, batch_id)
-        counted = clicks.where("arrival != 'too_late' and url is not null").select("url", "window_start", "seq", "arrival")
-        old = self.windows.read_before(clicks.sparkSession, batch_id)
-        new = counted.groupBy("url", "window_start").agg(
+        spark, key = clicks.sparkSession, ["url", "window_start"]
+        scratch = workspace(spark, "late-revisions")
+        placed = with_arrival(clicks, self.size, self.delay, self.lateness, before=before, folder=f"{scratch}/windows")
+        write_batch_output(placed.where("arrival = 'too_late'").select(*WEB_EVENTS.fieldNames()), self.too_late, batch_id)
+        counted = placed.where("arrival != 'too_late' and url is not null").select(*key, "seq", "arrival")
+        new = counted.groupBy(*key).agg(
             F.count_if(F.col("arrival") == "on_time").alias("on_time"), F.count_if(F.col("arrival") != "on_time").alias("late"))
-        now = old.unionByName(new).groupBy("url", "window_start").agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late"))
+        old = self.windows.read_before(spark, batch_id).withColumn("earlier", F.col("late"))
+        now = stored(old.unionByName(new, allowMissingColumns=True).groupBy(*key).agg(
+            *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("on_time", "late", "earlier")]), f"{scratch}/counts")
 
-        def passed(watermark: int | None, extra: int = 0) -> Column:
-            return F.lit(False) if watermark is None else F.col("window_start") + self.size + extra <= watermark
+        def passed(reached: int | None, extra: int = 0) -> Column:
+            return F.lit(False) if reached is None else F.col("window_start") + self.size + extra <= self.watermark(reached)
 
         # A window has all its clicks in time before the first late one comes, so `on_time` is final here.
-        late = prefix_aggregate(counted.where("arrival != 'on_time'"), {"place": ("count", F.lit(1))}, ["seq"],
-                                partition_by=["url", "window_start"])
-        known = old.select("url", "window_start", F.col("late").alias("earlier"))
-        revised = (late.join(now, ["url", "window_start"]).join(known, ["url", "window_start"], "left")
-                   .withColumn("revision", F.col("place") + F.coalesce("earlier", F.lit(0)))
-                   .select("url", "window_start", (F.col("window_start") + self.size).alias("window_end"),
+        late = stored(counted.where("arrival != 'on_time'").select(*key, "seq"), f"{scratch}/late")
+        late = prefix_aggregate(late, {"place": ("count", F.lit(1))}, ["seq"], partition_by=key)
+        revised = (late.join(now, key).withColumn("revision", F.col("place") + F.col("earlier"))
+                   .select(*key, (F.col("window_start") + self.size).alias("window_end"),
                            F.col("revision").cast("int"), (F.col("on_time") + F.col("revision")).alias("count")))
         write_batch_output(self._first(now.where(passed(after) & ~passed(before))).unionByName(revised), self.output, batch_id)
-        self.windows.write(now.where(~passed(after, self.lateness)), batch_id)
+        self.windows.write(now.where(~passed(after, self.lateness)).drop("earlier"), batch_id)
+        drop_dir(spark, scratch)
 
     def finish(self, spark: SparkSession) -> None:
         """End of a bounded stream: every open window closes."""
@@ -136,12 +139,17 @@ class EarlyCountJob(ClickWindowJob):
             (F.col("fire_time") < watermark) | (F.col("is_final") & (F.col("fire_time") == watermark)))
 
     def take(self, clicks, before, after, batch_id):
+        start = floor_to("timestamp", self.size)
         steps = F.greatest(*(ceil_steps(F.col(t) - F.col("window_start"), self.interval) for t in ("timestamp", "watermark")))
-        new = (clicks.where("url is not null and (watermark is null or watermark < window_end)")
+        new = (met_on_arrival(clicks.select("seq", "timestamp", "url"), before)
+               .withColumn("watermark", F.col("max_before") - self.delay)
+               .withColumn("window_start", start).withColumn("window_end", start + self.size)
+               .where("url is not null and (watermark is null or watermark < window_end)")
                .withColumn("firing", F.least(steps, F.lit(self.last)).cast("int"))
                .groupBy("url", "window_start", "firing").agg(F.count("*").alias("n")))
         counts = self.firings.read_before(clicks.sparkSession, batch_id).unionByName(new).groupBy(
             "url", "window_start", "firing").agg(F.sum("n").alias("n"))
+        before, after = self.watermark(before), self.watermark(after)
         self._emit(counts, before, after, batch_id)
         open_ = F.lit(True) if after is None else F.col("window_start") + self.size > after
         self.firings.write(counts.where(open_), batch_id)
@@ -151,7 +159,7 @@ class EarlyCountJob(ClickWindowJob):
         last = self.firings.latest_id(spark)
         if last >= 0:
             reached = self.mark.before(spark, last + 1)
-            self._emit(self.firings.read(spark, last), None if reached is None else reached - self.delay, 1 << 62, last + 1)
+            self._emit(self.firings.read(spark, last), self.watermark(reached), 1 << 62, last + 1)
             self.firings.write(spark.createDataFrame([], FIRINGS), last + 1)
 
     def result(self, spark: SparkSession) -> DataFrame:

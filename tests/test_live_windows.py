@@ -8,7 +8,8 @@ import pytest
 
 from tempora.plans import lateness, streams
 from tempora.session import workspace
-from tempora.sources.tables import read_table
+from tempora.sources.tables import WEB_EVENTS, read_table
+from tempora.streaming import revisions
 from tempora.streaming.arrivals import arrival_source, arriving
 from tempora.streaming.correlate import OrderViewJoinJob, ViewOrderGroupJob
 from tests.oracle import assert_same_rows
@@ -53,3 +54,14 @@ def test_windows_do_not_depend_on_slices(spark, shop, monkeypatch, rows):
     monkeypatch.setattr(streams, "ROWS_PER_SLICE", rows)
     assert_same_rows(streams.stream_late_data_revisions(spark, shop), lateness.LATE_DATA_REVISIONS_SQL, shop)
     assert_same_rows(streams.stream_early_window_counts(spark, shop), streams.STREAM_EARLY_WINDOW_COUNTS_SQL, shop)
+
+
+def test_live_clicks_are_not_shuffled_to_find_the_late_ones(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(revisions, "write_batch_output", lambda rows, base, batch, write=revisions.write_batch_output: (
+        plans.append(rows._jdf.queryExecution().executedPlan().toString()), write(rows, base, batch)))
+    clicks = spark.createDataFrame([(i, "a", "./x", i * 1000, i) for i in range(90)] + [(90, "a", "./x", 5, 90)], WEB_EVENTS)
+    job = revisions.LateRevisionJob(workspace(spark, "live-revisions"))
+    job.process(clicks, 0)
+    assert "Exchange hashpartitioning" not in plans[0]
+    assert [r.seq for r in spark.read.parquet(job.too_late).collect()] == [90]
