@@ -2,9 +2,10 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tempora.functions.avro import avro_decode, avro_encode, decode_record, encode_record
+from tempora.functions.avro import avro_decode, avro_encode, decode_batch, decode_record, encode_batch, encode_record
 from tempora.functions.strings import java_string_hash, register_string_hash, split_words
 from tempora.plans import text
 from tests.tables import write_tables
@@ -81,3 +82,22 @@ def test_avro_keeps_large_integers_next_to_nulls(spark):
     assert [tuple(r)[:4] for r in dec.collect()] == records
     # The filter does not decode again: one Python step encodes and decodes.
     assert dec._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_batches_are_coded_like_single_records():
+    rnd = random.Random(5)
+    longs = [None, 0, -1, 63, 64, -64, -65, 2**31, 2**53 + 1, 2**63 - 1, -2**63]
+    rows = [(rnd.choice([None, 0, -2**31, 2**31 - 1]), rnd.choice([None, "", "é😀", "u" * 70]), rnd.choice([None, "./cart", "x" * 9000]),
+             rnd.choice(longs)) for _ in range(300)]
+    columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.string(), pa.int64()))]
+    good = encode_batch([c.slice(20) for c in columns], FIELDS).to_pylist()
+    assert good == [encode_record(r, FIELDS) for r in rows[20:]]
+    # Messages damaged on purpose for the test: cut off, longer, or with other bytes.
+    bad = [None, b"", b"\x02" + b"\xff" * 9 + b"\x01\x00\x00\x00", b"\x02" + b"\xff" * 9 + b"\x02\x00\x00\x00", b"\x02" + b"\xff" * 12]
+    for value in good:
+        damaged = bytearray(value)
+        damaged[rnd.randrange(len(damaged))] = rnd.choice([0, 1, 2, 4, 0x7F, 0x80, 0xFF, rnd.randrange(256)])
+        bad += [bytes(damaged), value[:rnd.randrange(len(value))], value + b"\x00"]
+    for values in (good, bad, good + bad, []):
+        expected = [(*(decode_record(v, FIELDS) or [None] * 4), decode_record(v, FIELDS) is not None) for v in values]
+        assert [tuple(r.values()) for r in decode_batch(pa.array(values, pa.binary()), FIELDS).to_pylist()] == expected
