@@ -28,10 +28,15 @@ class PageTrafficJob:
         self.base, self.ids_per_range = base.rstrip("/"), ids_per_range
         self.seen, self.visits, self.traffic = (f"{self.base}/{t}" for t in ("seen", "visits", "traffic"))
 
-    def _write(self, rows: DataFrame, table: str, part: str, batch_id: int) -> None:
-        # A part is written by up to eight tasks, in as many files.
-        (rows.repartition(part, F.pmod(F.xxhash64(*rows.columns), F.lit(8))).write.mode("overwrite").partitionBy(part)
-         .parquet(f"{table}/batch={batch_id:012d}"))
+    @staticmethod
+    def _dealt(rows: DataFrame, part: str) -> DataFrame:
+        """Deal each part to up to eight tasks, which then write as many files. Equal rows
+        share a `slot`, so they can be counted where they are."""
+        return rows.withColumn("slot", F.pmod(F.xxhash64(*rows.columns), F.lit(8))).repartition(part, "slot")
+
+    @staticmethod
+    def _write(dealt: DataFrame, table: str, part: str, batch_id: int) -> None:
+        dealt.drop("slot").write.mode("overwrite").partitionBy(part).parquet(f"{table}/batch={batch_id:012d}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -43,9 +48,9 @@ class PageTrafficJob:
             known = (read_outputs(spark, self.seen, SEEN)
                      .where((F.col("batch") < batch_id) & F.col("id_range").isin(ranges)).select("id"))
             new = first.join(known, "id", "left_anti").persist()
-            self._write(new.select("id_range", "id"), self.seen, "id_range", batch_id)
-            counted = (new.where(F.col("url").isNotNull()).groupBy(hour_start("timestamp").alias("hour_start"), "url", "user")
-                       .agg(F.count(F.lit(1)).alias("views")))
+            self._write(self._dealt(new.select("id_range", "id"), "id_range"), self.seen, "id_range", batch_id)
+            clicks = new.where(F.col("url").isNotNull()).select(hour_start("timestamp").alias("hour_start"), "url", "user")
+            counted = self._dealt(clicks, "hour_start").groupBy("hour_start", "slot", "url", "user").agg(F.count(F.lit(1)).alias("views"))
             self._write(counted, self.visits, "hour_start", batch_id)
             new.unpersist()
         finally:
@@ -56,7 +61,7 @@ class PageTrafficJob:
         traffic = (visits.where(F.col("hour_start").isin(hours)).groupBy("hour_start", "url", "user")
                    .agg(F.sum("views").alias("views")).groupBy("hour_start", "url")
                    .agg(F.sum("views").alias("views"), F.count("user").alias("visitors")))
-        self._write(traffic, self.traffic, "hour_start", batch_id)
+        self._write(self._dealt(traffic, "hour_start"), self.traffic, "hour_start", batch_id)
 
     def start(self, spark: SparkSession, source: str, checkpoint: str) -> StreamingQuery:
         return (spark.readStream.schema(WEB_EVENTS).parquet(source).writeStream.foreachBatch(self.process)

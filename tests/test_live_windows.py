@@ -5,6 +5,7 @@ import random
 from itertools import zip_longest
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tempora.plans import lateness, streams
 from tempora.session import workspace
@@ -12,6 +13,7 @@ from tempora.sources.tables import WEB_EVENTS, read_table
 from tempora.streaming import revisions
 from tempora.streaming.arrivals import arrival_source, arriving
 from tempora.streaming.correlate import OrderViewJoinJob, ViewOrderGroupJob
+from tempora.streaming.traffic import PageTrafficJob
 from tests.oracle import assert_same_rows
 from tests.tables import write_tables
 
@@ -65,3 +67,15 @@ def test_live_clicks_are_not_shuffled_to_find_the_late_ones(spark, monkeypatch):
     job.process(clicks, 0)
     assert "Exchange hashpartitioning" not in plans[0]
     assert [r.seq for r in spark.read.parquet(job.too_late).collect()] == [90]
+
+
+def test_hourly_visits_are_shuffled_once(spark, monkeypatch):
+    plans = {}
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, write=DataFrameWriter.parquet: (
+        plans.update({path: self._df._jdf.queryExecution().executedPlan().toString()}), write(self, path)))
+    clicks = spark.createDataFrame([(i, "a", f"./{i % 3}", i * 1000, i) for i in range(60)] + [(5, "a", "./2", 5000, 60)], WEB_EVENTS)
+    job = PageTrafficJob(workspace(spark, "hourly-visits"))
+    job.process(clicks, 0)
+    visits = next(plan for path, plan in plans.items() if path.startswith(job.visits))
+    assert visits.count("Exchange hashpartitioning(hour_start") == 1
+    assert sorted(tuple(r) for r in job.result(spark).collect()) == [(0, f"./{i}", 20, 1) for i in range(3)]
