@@ -15,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.llm.tables import bounded_sample, documents, id_remainder
+from tempora.llm.tables import bounded_sample, documents, id_remainder, in_small_batches
 from tempora.llm.text import FOLDED, NOT_WORD, distinct, range_hashes, slices, text_bytes, words
 
 TERM_BITS = 20
+#: Bytes of text scored at once; the arrays made from them take some fifty times as much.
+SLICE = 1 << 18
 #: A word also counts by its beginning, which related words share.
 STEM_BYTES = 4
 
@@ -91,7 +93,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Factorizati
     """Fit on at most `most` labelled documents (doc_id, toxic of 0 or 1)."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE):
             term, starts = terms(*text_bytes(part.column("text")))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("toxic"),
@@ -99,7 +101,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Factorizati
                 ["doc_id", "toxic", "terms"])
 
     labelled = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    rows = (docs.select("doc_id", F.col("text").cast("string"))
+    rows = (in_small_batches(docs).select("doc_id", F.col("text").cast("string"))
             .join(F.broadcast(bounded_sample(labelled, "doc_id", most)), "doc_id")
             .select(F.col("doc_id").cast("long"), "text", "toxic")
             .mapInArrow(hashed, "doc_id long, toxic int, terms array<int>")
@@ -117,12 +119,12 @@ def score(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     of the input named `score` is replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(
         FactorizationMachine(model.bias, model.weight.astype(np.float32), model.factors.astype(np.float32)))
-    docs = docs.drop("score")
+    docs = in_small_batches(docs).drop("score")
     schema = docs.select("*", F.lit(0.0).alias("score")).schema
     text = next(c for c in docs.columns if c.lower() == "text")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text):
+        for part in slices(batches, text, SLICE):
             values = shared.value.scores(*terms(*text_bytes(part.column(text))))
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(values)], [*part.schema.names, "score"])
 

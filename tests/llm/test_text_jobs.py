@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -216,3 +217,17 @@ def test_preference_prompt_is_the_shared_beginning(spark):
     assert row.prompt == "<|user|>\nhi<|end|>\n" and row.n_shared == 1
     assert [s.text for s in row.chosen if s.trained] == ["yes<|end|>\n"]
     assert [s.text for s in row.rejected if s.trained] == ["no<|end|>\n"]
+
+
+def test_few_texts_reach_python_at_once(spark):
+    """A batch of texts is held several times over in every task, so scoring asks for small ones."""
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.unset(size)
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'made up' AS text").coalesce(1)
+    model = toxicity.fit(np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0))
+    try:
+        toxicity.score(docs, model)
+        rows = docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n long").collect()
+    finally:
+        spark.conf.unset(size)
+    assert sum(r.n for r in rows) == 3000 and max(r.n for r in rows) <= 500
