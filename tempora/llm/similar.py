@@ -9,7 +9,7 @@ prefix shingle, another one each time, and all others under it are compared with
 that group alone, so a round's work grows with the rows and not with the pairs.
 When a round joins few, each set left outside the largest family under one of
 its shingles is compared with the member that looks most like it. Whatever shares
-a prefix shingle and is still apart is then expanded to its sets and verified."""
+a prefix shingle, is still apart and may match by size and slots is then verified."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.llm.components import components
-from tempora.llm.tables import documents, written
+from tempora.llm.tables import documents, temporary, written
 from tempora.llm.text import distinct, mix, slices, text_bytes, words
 
 SHINGLE = 5
@@ -41,7 +41,7 @@ BROADCAST_ROWS = 1_000_000
 FEW_LINKS = 20
 #: Different groups that may stand for a family in one round.
 HEADS = 16
-#: Groups of the largest family under a shingle among which outsiders look for the most similar one.
+#: Sets of the largest family under a shingle among which outsiders look for the most similar one.
 NEAR = 32
 
 
@@ -207,9 +207,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
                      .join(sets, F.col("a") == F.col("set")).select("row_key", "set"), "needed-sets")
     if needed.count() <= BROADCAST_ROWS:
         needed = F.broadcast(needed)
-    contents = written(_set_rows(docs.join(needed, "row_key")), "set-contents")
-    close = written(_compared(expanded, contents, "quarter"), "close-pairs")
-    return _compared(close, contents, "shingles").select("a", "b")
+    with temporary(_set_rows(docs.join(needed, "row_key")), "set-contents") as contents:
+        close = written(_compared(expanded, contents, "quarter"), "close-pairs")
+        return written(_compared(close, contents, "shingles").select("a", "b"), "similar-pairs")
 
 
 def _expanded(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
@@ -236,24 +236,25 @@ def _labelled(sets: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _under_shingles(shared: DataFrame, now: DataFrame) -> DataFrame:
-    """The rows of `shared` with their family, and the one with the most groups under the shingle."""
-    of = shared.join(now.select("grp", "label").distinct(), "grp")
-    main = of.groupBy("shingle", "label").agg(F.count("*").alias("k")).groupBy("shingle").agg(
+    """The sets under each shingle of `shared`, with the family that has the most
+    of them there. Similar texts share long runs of shingles that the same groups
+    hold: one shingle stands for all of these, `weight` is their number."""
+    holders = shared.groupBy("shingle").agg(F.bit_xor(F.xxhash64("grp", "early")).alias("holders"), F.count("*").alias("k"))
+    one = holders.groupBy("holders", "k").agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
+    of = written(shared.join(one.select("shingle", "weight"), "shingle").select("shingle", "weight", "grp", "early"), "shingle-holders")
+    labels = of.join(now.select("grp", "label"), "grp")
+    main = labels.groupBy("shingle", "label").agg(F.count("*").alias("k")).groupBy("shingle").agg(
         F.max_by("label", F.struct("k", "label")).alias("main"))
-    return written(of.join(main, "shingle"), "shingle-families")
+    return written(of.join(main, "shingle").join(now.select("grp", "set", "n", "bits", "label"), "grp"), "shingle-families")
 
 
-def _nearest(of: DataFrame, now: DataFrame) -> DataFrame:
+def _nearest(of: DataFrame) -> DataFrame:
     """A pair (a, b, total) for every set outside the largest family under one of
-    its shingles: with the set that differs in the fewest slots, among one of each
-    group drawn from these families."""
-    drawn = F.row_number().over(Window.partitionBy("shingle").orderBy(F.xxhash64("grp", "shingle"), "grp"))
+    its shingles: with the set that differs in the fewest slots, among some drawn
+    from these families."""
+    drawn = F.row_number().over(Window.partitionBy("shingle").orderBy(F.xxhash64("set", "shingle"), "set"))
     heads = of.where("label = main").withColumn("place", drawn).where(F.col("place") <= NEAR)
-    pairs = (of.where("label != main").select("shingle", F.col("grp").alias("x"))
-             .join(heads.select("shingle", F.col("grp").alias("y")), "shingle").select("x", "y").distinct())
-    one = now.groupBy("grp").agg(F.min_by(F.struct("set", "n", "bits", "label"), "set").alias("one")).select("grp", "one.*")
-    return (pairs.join(now.alias("p"), F.col("x") == F.col("p.grp")).join(one.alias("q"), F.col("y") == F.col("q.grp"))
-            .where((F.col("p.label") != F.col("q.label")) & _may_match("p", "q"))
+    return (of.where("label != main").alias("p").join(heads.alias("q"), "shingle").where(_may_match("p", "q"))
             .groupBy(F.col("p.set").alias("s")).agg(F.min(F.struct(
                 _differing("p", "q").alias("apart"), F.col("q.set").alias("t"), (F.col("p.n") + F.col("q.n")).alias("total"))).alias("to"))
             .select(F.least("s", "to.t").alias("a"), F.greatest("s", "to.t").alias("b"), "to.total"))
@@ -281,22 +282,13 @@ def _families(shared: DataFrame, sets: DataFrame, docs: DataFrame) -> tuple[Data
             shared = _still_split(shared, now)
         if new * FEW_LINKS <= sets.count():
             break
-    links = links.union(written(_verified(_nearest(_under_shingles(shared, now), now), sets, docs), "similar-pairs"))
+    links = links.union(_verified(_nearest(_under_shingles(shared, now)), sets, docs))
     now = _labelled(sets, links)
     return links, now, _still_split(shared, now)
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """Per row: row_key, doc_id, n_shingles, component_id, the smallest doc_id
-    that it reaches over links of PERCENT or more similarity, and family, which
-    tells components apart even where doc_ids repeat or are null.
-
-    Texts that are null or hold no word have no shingles and stay alone. Equal
-    rows share a component; a null doc_id is never the smallest."""
-    docs = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"),
-                       F.col("text").cast("string").alias("text"))
-    heat = docs.sparkSession.sparkContext.broadcast(shingle_heat(docs))
-    rows = written(_describe(docs, heat), "shingle-sets")
+def _components(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The component and family of every row that `_describe` made of `docs`."""
     prefixes = rows.select("grp", "n", F.posexplode("prefix").alias("at", "shingle")).withColumn(
         "early", F.col("at") < F.col("n") - F.ceil(2 * PERCENT * F.col("n") / (100 + PERCENT)) + F.floor(F.col("n") / COMMON) + 1)
     common = written(prefixes.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high"))
@@ -308,19 +300,21 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     # Whatever shares a prefix shingle and is not yet joined. A set that is no larger than its match shares
     # nearly all of itself, so the shingles they share begin early in it, and in both if their sizes are equal.
-    # The largest family under a shingle never meets itself.
+    # The largest family under a shingle never meets itself. Sets that differ in too many slots are told apart
+    # before they become a row.
     of = _under_shingles(shared, now)
-    smaller, larger = F.least("s.n", "t.n"), F.greatest("s.n", "t.n")
+    smaller = F.least("s.n", "t.n")
     apart = (of.where("label != main").alias("s").join(of.alias("t"), "shingle")
-             .where((F.col("s.label") != F.col("t.label")) & (100 * smaller >= PERCENT * larger))
              .where("t.label = s.main or s.label < t.label")
              .where("(s.early or s.n > t.n) and (t.early or t.n > s.n)")
-             .groupBy(F.col("s.grp").alias("x"), F.col("t.grp").alias("y"), smaller.alias("n")).agg(F.count("*").alias("common"))
-             .where(F.col("common") > F.floor(F.col("n") / COMMON)).select("x", "y"))
+             .where((F.col("s.label") != F.col("t.label")) & _may_match("s", "t"))
+             .groupBy(F.least("s.set", "t.set").alias("a"), F.greatest("s.set", "t.set").alias("b"),
+                      (F.col("s.n") + F.col("t.n")).alias("total"), smaller.alias("n")).agg(F.sum("s.weight").alias("common"))
+             .where(F.col("common") > F.floor(F.col("n") / COMMON)).select("a", "b", "total"))
     within = now.groupBy("grp").agg(F.min("label").alias("l"), F.max("label").alias("h")).where("l < h").select(
         F.col("grp").alias("x"), F.col("grp").alias("y"))
     label = F.coalesce("component", "set")
-    family = components(links.union(_verified(_expanded(apart.union(within), now, now), sets, docs)))
+    family = components(links.union(_verified(apart.union(_expanded(within, now, now)), sets, docs)))
 
     labelled = rows.join(family, rows["set"] == family["node"], "left").select(
         "row_key", "doc_id", "n", F.when(F.col("n") > 0, label).alias("label"))
@@ -330,6 +324,20 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         F.coalesce("label", "row_key").alias("family"))
 
 
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """Per row: row_key, doc_id, n_shingles, component_id, the smallest doc_id
+    that it reaches over links of PERCENT or more similarity, and family, which
+    tells components apart even where doc_ids repeat or are null.
+
+    Texts that are null or hold no word have no shingles and stay alone. Equal
+    rows share a component; a null doc_id is never the smallest."""
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"),
+                       F.col("text").cast("string").alias("text"))
+    heat = docs.sparkSession.sparkContext.broadcast(shingle_heat(docs))
+    with temporary(_describe(docs, heat), "shingle-sets") as rows:
+        return written(_components(rows, docs), "near-duplicates")
+
+
 def similar_document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return similar_documents(documents(spark, data_dir)).drop("row_key", "family")

@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tempora.llm import (code_search, decontamination, language, packing, preferences, repeats,
                          similar, token_files, toxicity, url_filters)
+from tempora.session import checkpoint_root
 
 # Made-up words, so that texts share shingles only where the test copies them.
 RANDOM = random.Random(4)
@@ -55,6 +57,24 @@ def test_similar_documents(docs, texts):
     assert {r.doc_id: r.n_shingles for r in rows} == {i: len(s) for i, s in sets}
 
 
+def test_runs_of_shared_shingles_are_joined_once(spark):
+    """Made-up sets: 10 and 11 hold the same forty shingles, 12 one of its own with 10."""
+    bits = [0] * 16
+    now = spark.createDataFrame([(g, g, 100, bits, g) for g in (10, 11, 12)], "grp long, set long, n long, bits array<long>, label long")
+    rows = [(i, g, 100, True) for i in range(40) for g in (10, 11)] + [(99, g, 100, True) for g in (10, 12)]
+    shared = spark.createDataFrame(rows, "shingle long, grp long, n long, early boolean")
+    found = similar._under_shingles(shared, now).groupBy("shingle").agg(
+        F.sort_array(F.collect_list("set")).alias("sets"), F.max("weight").alias("weight")).collect()
+    assert sorted((r.sets, r.weight) for r in found) == [([10, 11], 40), ([10, 12], 1)]
+
+
+def test_large_intermediate_tables_are_removed(spark, docs):
+    rows = similar.similar_documents(docs)
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    assert rows.count() == docs.count()
+    assert not [*root.glob("tempora/set-contents/run-*"), *root.glob("tempora/shingle-sets/run-*")]
+
+
 def test_repeated_passages(docs, texts):
     raw = [(t or "").encode() for _, t in texts]
     counts = Counter(b[i:i + 200] for b in raw for i in range(len(b) - 199))
