@@ -62,12 +62,15 @@ def fit(term: np.ndarray, starts: np.ndarray, label: np.ndarray, size: int = 4,
     `least_rows` rows keep weight zero: they say nothing about other texts."""
     n = 1 << TERM_BITS
     rng = np.random.default_rng(seed)
-    known = np.bincount(term, minlength=n) >= least_rows
-    w, v = np.zeros(n), np.where(known[:, None], rng.normal(0, 0.01, (n, size)), 0)
-    gw, gv = np.full(n, 1e-2), np.full((n, size), 1e-2)
+    known = np.flatnonzero(np.bincount(term, minlength=n) >= least_rows)
+    w, v = np.zeros(len(known)), rng.normal(0, 0.01, (n, size))[known]
+    gw, gv = np.full(len(known), 1e-2), np.full((len(known), size), 1e-2)
     share = np.clip(label.mean() if len(label) else 0, 1e-3, 1 - 1e-3)
     model = FactorizationMachine(float(np.log(share / (1 - share))), w, v)
-    keep = known[term]
+    place = np.full(n, -1, np.int32)
+    place[known] = np.arange(len(known))
+    term = place[term]
+    keep = term >= 0
     kept = np.concatenate([[0], np.cumsum(keep)])[starts]
     term = term[keep]
     for _ in range(epochs if len(label) else 0):
@@ -86,7 +89,9 @@ def fit(term: np.ndarray, starts: np.ndarray, label: np.ndarray, size: int = 4,
                 step = np.bincount(inverse, error * both[:, f], len(ids)) + decay * v[ids, f]
                 gv[ids, f] += step ** 2
                 v[ids, f] -= rate * step / np.sqrt(gv[ids, f])
-    return model
+    weight, factors = np.zeros(n), np.zeros((n, size))
+    weight[known], factors[known] = w, v
+    return FactorizationMachine(model.bias, weight, factors)
 
 
 def learn(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> FactorizationMachine:

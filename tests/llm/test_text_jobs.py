@@ -4,6 +4,7 @@ nulls, empty and long texts, repeated rows and extra columns are among them."""
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -75,6 +76,15 @@ def test_large_intermediate_tables_are_removed(spark, docs):
     assert not [*root.glob("tempora/set-contents/run-*"), *root.glob("tempora/shingle-sets/run-*")]
 
 
+def test_toxicity_fit_keeps_state_for_known_terms_only():
+    term, starts = np.tile(np.arange(20, dtype=np.int32), 50), np.arange(51) * 20
+    tracemalloc.start()
+    toxicity.fit(term, starts, np.arange(50) % 2.0, epochs=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
+
+
 def test_repeated_passages(docs, texts):
     raw = [(t or "").encode() for _, t in texts]
     counts = Counter(b[i:i + 200] for b in raw for i in range(len(b) - 199))
